@@ -13,7 +13,7 @@ numbers and their histogram is bounded by the number of school days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.comparison import absence_band, median_bar_width, student_bar_width
@@ -185,3 +185,48 @@ def weekly_report(comparison: DataFrame, cells: DataFrame, slots: DataFrame) ->
     return (joined.select(*out, "num_class_abs", "sn")
             .orderBy("num_class_abs", "id", "sc", "sn")
             .drop("num_class_abs", "sn"))
+
+
+def percentile_rank(counts: DataFrame) -> DataFrame:
+    """Each row's share of its school's rows with fewer all-day absences.
+
+    The rank is read from a per-school histogram of absence counts (bounded
+    by the number of distinct counts), broadcast back to the rows after its
+    size is checked, so a large school is never gathered in one task.
+    """
+    v = "num_all_day_abs"
+    hist = counts.groupBy("sc", v).agg(F.count(F.lit(1)).alias("_c"))
+    below = F.sum("_c").over(Window.partitionBy("sc").orderBy(v)
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("_c").over(Window.partitionBy("sc"))
+    ranks = (hist.withColumn("_below", F.coalesce(below, F.lit(0)))
+             .withColumn("_n", total)
+             .select("sc", v, F.when(F.col("_n") <= 1, F.lit(0.0))
+                     .otherwise(F.col("_below") / (F.col("_n") - 1)).alias("pct_rank")))
+    return counts.join(bounded(ranks), ["sc", v]).select("sc", "sn", "id", v, "pct_rank")
+
+
+def absence_rate(counts: DataFrame) -> Column:
+    return F.col("num_all_day_abs") / F.col("num_days_enr")
+
+
+def threshold_crossings(before: DataFrame, after: DataFrame, share: float) -> DataFrame:
+    """Students at the later date whose rate rose from below ``share`` to at least it.
+
+    A student without a row at the earlier date had a rate of 0.
+    """
+    earlier = (before.groupBy("sc", "sn").agg(F.max(absence_rate(before)).alias("rate_before")))
+    later = after.select("sc", "sn", "id", absence_rate(after).alias("rate_after")).distinct()
+    return (later.join(earlier, ["sc", "sn"], "left")
+            .select("sc", "sn", "id", F.coalesce("rate_before", F.lit(0.0)).alias("rate_before"),
+                    "rate_after")
+            .where((F.col("rate_before") < share) & (F.col("rate_after") >= share)))
+
+
+def band_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(sc, id) whose colour band differs between two comparisons, one row per pair."""
+    b = before.select("sc", "id", F.col("abs_graph_bg").alias("band_before")).distinct()
+    a = after.select("sc", "id", F.col("abs_graph_bg").alias("band_after")).distinct()
+    return (b.join(a, ["sc", "id"])
+            .where(F.col("band_before") != F.col("band_after"))
+            .select("sc", "id", "band_before", "band_after"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from rollcall.plans import weekly
+from rollcall.plans import analysis, weekly
 
 QUERIES = {
     "active_students": weekly.active_students,
@@ -41,6 +41,32 @@ QUERIES = {
     "template_choice": weekly.template_choice,
     "recipients_by_language": weekly.recipients_by_language,
     "render_messages": weekly.render_messages,
+    "attendance_current": analysis.attendance_current,
+    "contacts_current": analysis.contacts_current,
+    "chronic_absence_rate": analysis.chronic_absence_rate,
+    "school_daily_attendance_rate": analysis.school_daily_attendance_rate,
+    "abnormal_absence_days": analysis.abnormal_absence_days,
+    "period_absence_heatmap": analysis.period_absence_heatmap,
+    "code_usage_by_week": analysis.code_usage_by_week,
+    "tardy_counts": analysis.tardy_counts,
+    "absence_streaks": analysis.absence_streaks,
+    "current_absence_streak": analysis.current_absence_streak,
+    "absence_trend_weekly": analysis.absence_trend_weekly,
+    "cohort_median_by_school": analysis.cohort_median_by_school,
+    "absence_percentile_rank": analysis.absence_percentile_rank,
+    "threshold_crossings": analysis.threshold_crossings,
+    "band_changes": analysis.band_changes,
+    "summary_reconciliation": analysis.summary_reconciliation,
+    "enrollment_overlap_audit": analysis.enrollment_overlap_audit,
+    "unknown_code_audit": analysis.unknown_code_audit,
+    "code_definition_conflicts": analysis.code_definition_conflicts,
+    "attendance_orphans": analysis.attendance_orphans,
+    "conflicting_attendance_versions": analysis.conflicting_attendance_versions,
+    "calendar_duplicate_days": analysis.calendar_duplicate_days,
+    "mobility_events": analysis.mobility_events,
+    "late_entry_audit": analysis.late_entry_audit,
+    "marks_outside_enrollment": analysis.marks_outside_enrollment,
+    "bad_email_audit": analysis.bad_email_audit,
 }
 
 
