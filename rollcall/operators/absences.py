@@ -79,7 +79,7 @@ def weighted_marks(attendance: DataFrame, calendar: DataFrame, absence_codes: Da
             .where((F.col("w_all") > 0) | (F.col("w_class") > 0)))
 
 
-def _covered_marks(spells: DataFrame, marks: DataFrame) -> DataFrame:
+def covered_marks(spells: DataFrame, marks: DataFrame) -> DataFrame:
     """Each weighted mark once per spell of its student that covers its date."""
     sp = spells.select(F.col("sc").alias("_s_sc"), F.col("sn").alias("_s_sn"),
                        F.col("ed").alias("_s_ed"), F.col("ld").alias("_s_ld"))
@@ -102,7 +102,7 @@ def student_counts(students: DataFrame, enrollments: DataFrame, calendar: DataFr
     """
     spells = enrollment_spells(enrollments, run_date).where(_in(schools))
     days = membership_day_counts(spells, calendar)
-    covered = _covered_marks(spells, weighted_marks(attendance, calendar, absence_codes,
+    covered = covered_marks(spells, weighted_marks(attendance, calendar, absence_codes,
                                                     schools, settings))
     absences = (covered.groupBy("sc", "sn")
                 .agg(F.sum("w_all").alias("_all"), F.sum("w_class").alias("_class")))
@@ -138,7 +138,7 @@ def class_absences_by_period(students: DataFrame, enrollments: DataFrame, calend
                              settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Class absences of each student split by period, over every school."""
     spells = enrollment_spells(enrollments, run_date)
-    covered = _covered_marks(spells, weighted_marks(attendance, calendar, absence_codes,
+    covered = covered_marks(spells, weighted_marks(attendance, calendar, absence_codes,
                                                     None, settings).where(F.col("w_class") > 0))
     per_period = covered.groupBy("sc", "sn", "period").agg(F.sum("w_class").alias("_n"))
     copies = _student_copies(students, None, settings)

@@ -105,14 +105,15 @@ def upsert_attendance(spark: SparkSession, attendance: DataFrame, table_path: st
                          attendance_version_order(), "dy")
 
 
-def contact_bucket(pid) -> Column:
-    """Storage partition of a contact: a hash bucket of the student id."""
-    return F.pmod(F.xxhash64(pid), F.lit(64)).cast("int")
+def hash_bucket(*cols, buckets: int = 64) -> Column:
+    """Storage partition of a key: one of ``buckets`` hash buckets."""
+    return F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]),
+                  F.lit(buckets)).cast("int")
 
 
 def upsert_contacts(spark: SparkSession, contacts: DataFrame, table_path: str) -> DataFrame:
     """Merge contact changes into the stored contacts table (by id bucket)."""
-    rows = contacts.withColumn("bucket", contact_bucket(F.col("pid")))
+    rows = contacts.withColumn("bucket", hash_bucket("pid"))
     return upsert_latest(spark, rows, table_path, CONTACT_KEY, contact_version_order(), "bucket")
 
 

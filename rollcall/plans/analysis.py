@@ -19,8 +19,10 @@ from rollcall.operators import absences as abs_ops
 from rollcall.operators import audits as aud_ops
 from rollcall.operators import current as cur_ops
 from rollcall.operators import enrollment as enr_ops
+from rollcall.operators import households as hh_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
+from rollcall.operators import sketches as sk_ops
 from rollcall.operators import trends as tr_ops
 from rollcall.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, REPORTABLE_SCHOOLS
 from rollcall.sources.tables import Tables, shared_dir
@@ -211,3 +213,37 @@ def bad_email_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live contact and parent e-mail addresses that cannot be sent to."""
     t = Tables(spark, tables_dir)
     return aud_ops.bad_email_audit(t.raw("contacts"), t.raw("students"))
+
+
+def household_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households of students linked by shared family e-mail addresses."""
+    t = Tables(spark, tables_dir)
+    return hh_ops.household_groups(spark, t.students, t.contacts)
+
+
+def household_recipients(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """One recipient list per household of the run's reported students."""
+    from rollcall.plans import weekly
+
+    t = Tables(spark, tables_dir)
+    schools, _ = weekly.route(run_date)
+    households = hh_ops.household_groups(spark, t.students, t.contacts)
+    reported = weekly.weekly_report_for(t, run_date).select("id")
+    roster = ros_ops.student_roster(t.students, t.schools, t.staff, t.code_values, run_date, S)
+    recipients = ros_ops.student_contacts(roster, t.contacts, schools, S)
+    return hh_ops.household_recipients(households, reported, recipients)
+
+
+def approx_cohort_median(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Approximate median of all-day absences over all reportable schools."""
+    return sk_ops.approx_cohort_median(_all_counts(Tables(spark, tables_dir), run_date))
+
+
+def approx_distinct_students_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct students per school and attendance code."""
+    return sk_ops.approx_distinct_students_by_code(Tables(spark, tables_dir).attendance)
+
+
+def approx_absence_quantiles(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Approximate deciles of absence rates per school."""
+    return sk_ops.approx_absence_quantiles(_all_counts(Tables(spark, tables_dir), run_date))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from rollcall.plans import analysis, weekly
+from rollcall.plans import analysis, streams, weekly
 
 QUERIES = {
     "active_students": weekly.active_students,
@@ -67,6 +67,15 @@ QUERIES = {
     "late_entry_audit": analysis.late_entry_audit,
     "marks_outside_enrollment": analysis.marks_outside_enrollment,
     "bad_email_audit": analysis.bad_email_audit,
+    "household_groups": analysis.household_groups,
+    "household_recipients": analysis.household_recipients,
+    "approx_cohort_median": analysis.approx_cohort_median,
+    "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
+    "approx_absence_quantiles": analysis.approx_absence_quantiles,
+    "attendance_change_stream": streams.attendance_change_stream,
+    "daily_absence_stream": streams.daily_absence_stream,
+    "absence_counts_stream": streams.absence_counts_stream,
+    "absence_alert_stream": streams.absence_alert_stream,
 }
 
 
