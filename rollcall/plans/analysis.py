@@ -19,12 +19,14 @@ from rollcall.operators import absences as abs_ops
 from rollcall.operators import audits as aud_ops
 from rollcall.operators import current as cur_ops
 from rollcall.operators import enrollment as enr_ops
+from rollcall.operators import forecasting as fc_ops
 from rollcall.operators import households as hh_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.operators import sketches as sk_ops
 from rollcall.operators import trends as tr_ops
 from rollcall.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, REPORTABLE_SCHOOLS
+from rollcall.sources import load_audit as load_ops
 from rollcall.sources.tables import Tables, shared_dir
 
 S = DEFAULT_SETTINGS
@@ -247,3 +249,37 @@ def approx_distinct_students_by_code(spark: SparkSession, tables_dir: str) -> Da
 def approx_absence_quantiles(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate deciles of absence rates per school."""
     return sk_ops.approx_absence_quantiles(_all_counts(Tables(spark, tables_dir), run_date))
+
+
+def sis_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every table with its declared schema and report read, loaded and quarantined rows."""
+    return load_ops.sis_load_audit(spark, tables_dir, store_for(spark, tables_dir, "load"))
+
+
+RISK_AS_OF = _dt.date(2024, 3, 8)
+RISK_CUTOFF = _dt.date(2023, 11, 30)
+
+
+def chronic_absence_risk_scores(spark: SparkSession, tables_dir: str, as_of=RISK_AS_OF,
+                                cutoff=RISK_CUTOFF) -> DataFrame:
+    """Risk scores with their labels and hold-out flags, for evaluation."""
+    t = Tables(spark, tables_dir)
+    current = cur_ops.attendance_current(t.attendance)
+    absent = tr_ops.absent_days(current, t.absence_codes, S)
+    active = ros_ops.active_students(t.students, as_of, S)
+    spells = enr_ops.enrollment_spells(t.enrollments, as_of)
+    feats = fc_ops.risk_features(active, spells, t.calendar, current, absent, cutoff,
+                                 S.chronic_share)
+    return fc_ops.chronic_absence_risk(feats.checkpoint(eager=True))
+
+
+def chronic_absence_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early-warning score in [0, 1] of later chronic absence, per reportable student."""
+    return chronic_absence_risk_scores(spark, tables_dir).select("sc", "sn", "id", "risk")
+
+
+def absence_volume_forecast(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Expected absent students per school on the coming school days."""
+    t = Tables(spark, tables_dir)
+    daily = school_daily_attendance_rate(spark, tables_dir, run_date)
+    return fc_ops.absence_volume_forecast(daily, t.calendar, run_date)

@@ -72,6 +72,9 @@ QUERIES = {
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
     "approx_absence_quantiles": analysis.approx_absence_quantiles,
+    "sis_load_audit": analysis.sis_load_audit,
+    "chronic_absence_risk": analysis.chronic_absence_risk,
+    "absence_volume_forecast": analysis.absence_volume_forecast,
     "attendance_change_stream": streams.attendance_change_stream,
     "daily_absence_stream": streams.daily_absence_stream,
     "absence_counts_stream": streams.absence_counts_stream,
