@@ -10,7 +10,6 @@ stored table's current rows.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +26,12 @@ from rollcall.operators import sketches as sk_ops
 from rollcall.operators import trends as tr_ops
 from rollcall.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, REPORTABLE_SCHOOLS
 from rollcall.sources import load_audit as load_ops
-from rollcall.sources.tables import Tables, shared_dir
+from rollcall.sources.sinks import store_for
+from rollcall.sources.tables import Tables
 
 S = DEFAULT_SETTINGS
 
 
-def store_for(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Storage folder of a kept table for one extract folder."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return shared_dir(spark, "rollcall", "tables", digest, name)
-
-
 def _current(t: Tables) -> DataFrame:
     return cur_ops.attendance_current(t.attendance)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans.analysis import store_for
+from rollcall.sources.sinks import store_for
 from rollcall.settings import DEFAULT_COHORT, DEFAULT_RUN_DATE
 from rollcall.sources.tables import Tables
 from rollcall.streaming import attendance as st

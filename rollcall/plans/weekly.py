@@ -17,6 +17,7 @@ from rollcall.operators import messages as msg_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.settings import DEFAULT_COHORT, DEFAULT_RUN_DATE, DEFAULT_SETTINGS, as_date
+from rollcall.sources.sinks import store_for, write_run_table
 from rollcall.sources.tables import Tables
 
 S = DEFAULT_SETTINGS
@@ -213,10 +214,18 @@ def recipients_by_language(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("id").alias("students")))
 
 
-def render_messages(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
-                    caller_values: dict | None = None) -> DataFrame:
-    """One personalised message per report row (sc, id, template_key, subject, body)."""
-    t = Tables(spark, tables_dir)
+def messages_for(t: Tables, run_date=DEFAULT_RUN_DATE, caller_values: dict | None = None) -> DataFrame:
     _, layout = route(run_date)
     return msg_ops.render_messages(weekly_report_for(t, run_date), t.mail_templates, layout,
                                    caller_values)
+
+
+def render_messages(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+                    caller_values: dict | None = None) -> DataFrame:
+    """One personalised message per report row (sc, id, template_key, subject, body).
+
+    The messages are written as the run date's partition of the messages
+    table (replacing an earlier run of that date) and returned as stored.
+    """
+    messages = messages_for(Tables(spark, tables_dir), run_date, caller_values)
+    return write_run_table(messages, store_for(spark, tables_dir, "messages"), run_date)
