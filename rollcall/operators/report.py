@@ -150,15 +150,19 @@ def codes_legend(ids: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def grid_row(cells: DataFrame) -> DataFrame:
-    """Pivot the cells into one row per id: labels, bare period codes, colours, legend."""
+    """Pivot the cells into one row per id: labels, bare period codes, colours, legend.
+
+    The 70 cell aggregates are written as SQL expressions, which Spark parses
+    once, instead of being assembled call by call.
+    """
     aggs = []
     for n in SLOTS:
-        at = (F.col("slot") == n)
-        aggs.append(F.max(F.when(at & (F.col("k") == 0), F.col("label"))).alias(f"d{n}_aL"))
-        aggs.append(F.max(F.when(at & (F.col("k") == 0), F.col("color"))).alias(f"d{n}_aL_bg"))
+        at = f"slot = {n} AND k = "
+        aggs.append(F.expr(f"max(CASE WHEN {at}0 THEN label END)").alias(f"d{n}_aL"))
+        aggs.append(F.expr(f"max(CASE WHEN {at}0 THEN color END)").alias(f"d{n}_aL_bg"))
         for p in PERIODS:
-            aggs.append(F.max(F.when(at & (F.col("k") == p), F.col("code"))).alias(f"d{n}_p{p}"))
-            aggs.append(F.max(F.when(at & (F.col("k") == p), F.col("color"))).alias(f"d{n}_p{p}_bg"))
+            aggs.append(F.expr(f"max(CASE WHEN {at}{p} THEN code END)").alias(f"d{n}_p{p}"))
+            aggs.append(F.expr(f"max(CASE WHEN {at}{p} THEN color END)").alias(f"d{n}_p{p}_bg"))
     aggs.append(legend_expr().alias("codes_used"))
     return cells.groupBy("id").agg(*aggs)
 

@@ -60,12 +60,25 @@ def trimmed(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     ])
 
 
+_checked_paths: dict[str, T.StructType] = {}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, trim: bool = True,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema; strings right-trimmed unless ``trim=False``."""
+    """Read one table with its declared schema; strings right-trimmed unless ``trim=False``.
+
+    The stored schema of a path is checked the first time it is read in a
+    process; later reads pass the file schema to the reader and skip schema
+    inference.
+    """
     declared = schema or SCHEMAS[name]
-    raw = spark.read.parquet(table_path(tables_dir, name))
-    check_schema(name, raw.schema, declared)
+    path = table_path(tables_dir, name)
+    stored = _checked_paths.get(path)
+    if stored is None:
+        stored = spark.read.parquet(path).schema
+        check_schema(name, stored, declared)
+        _checked_paths[path] = stored
+    raw = spark.read.schema(stored).parquet(path)
     cols = [F.col(f.name) for f in declared.fields]
     df = raw.select(cols)
     return trimmed(df, declared) if trim else df
