@@ -18,7 +18,7 @@ from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.settings import DEFAULT_COHORT, DEFAULT_RUN_DATE, DEFAULT_SETTINGS, as_date
 from rollcall.sources.sinks import store_for, write_run_table
-from rollcall.sources.tables import Tables
+from rollcall.sources.tables import Tables, shared_dir
 
 S = DEFAULT_SETTINGS
 
@@ -186,8 +186,15 @@ def route(run_date, schools=None):
 
 
 def weekly_report_for(t: Tables, run_date=DEFAULT_RUN_DATE, schools=None) -> DataFrame:
+    """The report over the tables of ``t``.
+
+    The counts feed both the cohort median and the report rows, so they are
+    checkpointed once (in the shared checkpoint folder) instead of being
+    computed twice.
+    """
     schools, _ = route(run_date, schools)
-    counts = abs_ops.absence_counts(*_counts_inputs(t), run_date, schools, S)
+    shared_dir(t.spark)
+    counts = abs_ops.absence_counts(*_counts_inputs(t), run_date, schools, S).checkpoint(eager=True)
     comparison = rep_ops.absence_comparison(counts)
     cells, slots = _grid_cells(t, run_date, schools)
     return rep_ops.weekly_report(comparison, cells, slots)
