@@ -133,7 +133,7 @@ def period_meets_flags(calendar: DataFrame) -> DataFrame:
 
 def send_day_routing(spark: SparkSession, calendar: DataFrame,
                      settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each run date of the reference calendar with the schools and layout reported.
+    """Each run date of the reference school's calendar with the schools and layout reported.
 
     The routing rule is a seven-row lookup, joined by weekday.
     """

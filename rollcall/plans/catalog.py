@@ -1,7 +1,7 @@
-"""Every job of the package by name, and the reference SQL that states some of them.
+"""Every job of the package by name, and the SQL statements that state some of them.
 
 ``QUERIES`` maps a job name to its function of ``(spark, tables_dir)``.
-``reference_sql(name)`` returns the DuckDB statement stored beside the job
+``stored_sql(name)`` returns the DuckDB statement stored beside the job
 (``<name>.sql`` in this folder) when the result can be stated in plain SQL;
 it reads the raw tables as views under their own names.
 """
@@ -82,7 +82,7 @@ QUERIES = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def stored_sql(name: str) -> str | None:
     """The stored DuckDB statement for ``name``, or None when it has none."""
     path = resources.files("rollcall.plans").joinpath(f"{name}.sql")
     return path.read_text() if path.is_file() else None

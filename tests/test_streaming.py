@@ -12,7 +12,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from rollcall.plans.catalog import reference_sql
+from rollcall.plans.catalog import stored_sql
 from rollcall.sources.tables import Tables
 from rollcall.streaming import attendance as st
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, table_dir
@@ -41,7 +41,7 @@ def test_change_stream_matches_current_table(spark, split_source):
     base = _fresh("change")
     args = (spark, split_source, f"{base}/table", f"{base}/ck")
     got = rows_of_spark(st.attendance_change_stream(*args))
-    want = rows_of_duck(duck_for(SMALL), reference_sql("attendance_current"))
+    want = rows_of_duck(duck_for(SMALL), stored_sql("attendance_current"))
     assert_same_rows(got, want, "change stream")
     again = rows_of_spark(st.attendance_change_stream(*args))
     assert again == got
@@ -52,7 +52,7 @@ def test_daily_stream_matches_batch(spark, split_source):
     t = Tables(spark, SMALL)
     got = rows_of_spark(st.daily_absence_stream(spark, split_source, t.absence_codes, f"{base}/cur",
                                                 f"{base}/counts", f"{base}/ck", 2))
-    want = rows_of_duck(duck_for(SMALL), reference_sql("daily_absence_stream"))
+    want = rows_of_duck(duck_for(SMALL), stored_sql("daily_absence_stream"))
     assert_same_rows(got, want, "daily stream")
 
 
@@ -62,7 +62,7 @@ def test_counts_stream_matches_batch(spark, split_source):
     args = (spark, split_source, t.students, t.enrollments, t.calendar, t.absence_codes,
             "2024-02-20", (16,), f"{base}/sums", f"{base}/ck")
     got = rows_of_spark(st.absence_counts_stream(*args))
-    want = rows_of_duck(duck_for(SMALL), reference_sql("absence_counts"))
+    want = rows_of_duck(duck_for(SMALL), stored_sql("absence_counts"))
     assert_same_rows(got, want, "counts stream")
     assert rows_of_spark(st.absence_counts_stream(*args)) == got
 
@@ -72,5 +72,5 @@ def test_alert_stream_matches_replay(spark, split_source):
     t = Tables(spark, SMALL)
     got = rows_of_spark(st.absence_alert_stream(spark, split_source, t.absence_codes,
                                                 f"{base}/alerts", f"{base}/ck"))
-    want = rows_of_duck(duck_for(SMALL), reference_sql("absence_alert_stream"))
+    want = rows_of_duck(duck_for(SMALL), stored_sql("absence_alert_stream"))
     assert_same_rows(got, want, "alert stream")
