@@ -6,27 +6,21 @@ by more than ``max_ids`` students (agencies, shelters, district mailboxes)
 do not link anyone.  A household is a connected component of this graph,
 named by its smallest id.
 
-Components are found by min-label propagation over the id-address edges:
-each round every address takes the smallest label of its ids and every id
-the smallest label of its addresses.  Each round is two joins and two
-aggregations keyed by id and address; the lineage is cut with
-``checkpoint()`` into the shared checkpoint folder every round, and only
-the number of changed labels comes back to the driver.
+Each address links its ids to the smallest of them, and the components of
+those links are found in a number of rounds that grows with the logarithm of
+the longest chain of shared addresses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import normalize_email, usable_email
-from rollcall.sources.tables import shared_dir
+from rollcall.operators.components import components
 
 # Addresses shared by more students than this are not family addresses.
 MAX_IDS_PER_ADDRESS = 50
-# Safety stop for label propagation: a label moves one link per round, so a
-# household whose chain of shared addresses is longer is reported unfinished.
-MAX_ROUNDS = 200
 
 
 def address_links(students: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -42,39 +36,25 @@ def address_links(students: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def family_links(links: DataFrame, max_ids: int = MAX_IDS_PER_ADDRESS) -> DataFrame:
     """Links through addresses shared by at most ``max_ids`` distinct ids."""
-    shared = (links.groupBy("email").agg(F.count(F.lit(1)).alias("_ids"))
-              .where(F.col("_ids") <= max_ids).select("email"))
-    return links.join(shared, "email", "left_semi")
+    agencies = (links.groupBy("email").agg(F.count(F.lit(1)).alias("_ids"))
+                .where(F.col("_ids") > max_ids).select("email"))
+    return links.join(agencies, "email", "left_anti")
 
 
-def connected_labels(spark: SparkSession, ids: DataFrame, edges: DataFrame,
-                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id connected to each id through ``edges`` (id, email)."""
-    shared_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_address = (edges.join(labels, "id")
-                      .groupBy("email").agg(F.min("label").alias("_al")))
-        reached = (edges.join(by_address, "email")
-                   .groupBy("id").agg(F.min("_al").alias("_nl")))
-        nxt = (labels.join(reached, "id", "left")
-               .select("id", F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                       (F.coalesce("_nl", "label") < F.col("label")).alias("_moved"))
-               .checkpoint(eager=True))
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"household labels still changing after {max_rounds} rounds")
-
-
-def household_groups(spark: SparkSession, students: DataFrame, contacts: DataFrame,
+    hubs = edges.groupBy("email").agg(F.min("id").alias("_hub"))
+    found = components(edges.join(hubs, "email").select("id", "_hub"))
+    return (ids.join(found, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("label")))
+
+
+def household_groups(students: DataFrame, contacts: DataFrame,
                      max_ids: int = MAX_IDS_PER_ADDRESS) -> DataFrame:
     """(id, household_id, household_size) for every distinct student id."""
     ids = students.select("id").distinct()
     edges = family_links(address_links(students, contacts), max_ids)
-    labels = connected_labels(spark, ids, edges)
+    labels = connected_labels(ids, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("household_id"), "household_size"))

@@ -214,7 +214,7 @@ def bad_email_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def household_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Households of students linked by shared family e-mail addresses."""
     t = Tables(spark, tables_dir)
-    return hh_ops.household_groups(spark, t.students, t.contacts)
+    return hh_ops.household_groups(t.students, t.contacts)
 
 
 def household_recipients(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -223,7 +223,7 @@ def household_recipients(spark: SparkSession, tables_dir: str, run_date=DEFAULT_
 
     t = Tables(spark, tables_dir)
     schools, _ = weekly.route(run_date)
-    households = hh_ops.household_groups(spark, t.students, t.contacts)
+    households = hh_ops.household_groups(t.students, t.contacts)
     reported = weekly.weekly_report_for(t, run_date).select("id")
     roster = ros_ops.student_roster(t.students, t.schools, t.staff, t.code_values, run_date, S)
     recipients = ros_ops.student_contacts(roster, t.contacts, schools, S)

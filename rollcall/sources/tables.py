@@ -129,28 +129,20 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-_scratch_dirs: dict[str, str] = {}
-
-
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
-    The directory comes from the session's ``spark.checkpoint.dir``.  Only a
-    local session without that setting gets a scratch folder of its own, made
-    once per application.
+    The directory is the session's ``spark.checkpoint.dir``, or else the one
+    set with ``setCheckpointDir``.  Only a local session without either gets a
+    scratch folder of its own, made once per application.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = _scratch_dirs.get(sc.applicationId)
-        if base is None:
-            base = tempfile.mkdtemp(prefix="rollcall-")
-            _scratch_dirs[sc.applicationId] = base
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
-    return os.path.join(base, *parts) if parts else base
+        if not base and (not sc.master.startswith("local") or sc.master.startswith("local-cluster")):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="rollcall-"))
+    return os.path.join(base or sc.getCheckpointDir(), *parts)
 
 
 def col_or_lit(value) -> Column:
