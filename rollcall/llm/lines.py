@@ -6,9 +6,10 @@ on those words only.  Size, the words' positions and a parity bitmap of the
 whole set bound how many words a pair can share, and what passes is compared in
 full.  A line goes when an earlier line, by document key and place, matches it.
 
-A line copied or slightly varied a million times never meets itself as pairs:
-equal sets are one node, and each node is first compared with the earliest line
-under its words.  Only lines that this leaves unmatched meet all earlier ones.
+Copies and slight variants of one line never meet as all pairs: lines of equal
+words are one, and under each word a line that resembles the earliest one there
+is set against that one alone.  Only lines that no such comparison settles are
+then compared with all earlier ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ from rollcall.sources.tables import shared_dir
 SIMILARITY = 0.8
 # Words are counted in this many bins by hash; the counts only order words, so sharing a bin is harmless.
 BINS = 1 << 16
+# A line's bitmap has one bit for every word's parity in 64 places, and four times as many in long lines.
+BITS = ("bits0", "bits1", "bits2", "bits3")
+SHORT = 48
+# Postings compared at a time; those of one word always are.
+_TOGETHER = 1 << 18
 
 
 def word_frequencies(texts: DataFrame, text: str = "text") -> np.ndarray:
@@ -73,9 +79,10 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
     """
     # The place of a word's bin in order of frequency fills the word's highest 16 bits.
     rarity = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.uint64)
-    fields = ("line", "copy", "size", "even", "odd", "words")
+    fields = ("line", "copy", "size", *BITS, "words")
 
-    @F.arrow_udf("array<struct<line: int, copy: long, size: int, even: long, odd: long, words: array<long>>>")
+    @F.arrow_udf("array<struct<line: int, copy: long, size: int, "
+                 + ", ".join(f"{b}: long" for b in BITS) + ", words: array<long>>>")
     def sets(texts: pa.Array) -> pa.Array:
         parts, counts = [], [np.zeros(1, np.int64)]
         for part in slices(texts):
@@ -85,7 +92,7 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
             if not len(size):
                 continue
             bit = np.uint64(1) << (words & np.uint64(63))
-            even = (words & np.uint64(64)) == 0
+            quarter = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(3), np.uint64(0))
             first = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             within = np.arange(len(words)) - np.repeat(rows[:-1], size)
             kept = words[within < np.repeat(first, size)]
@@ -93,10 +100,10 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(place.astype(np.int32)), signed(np.add.reduceat(mix(words), rows[:-1])),
                  pa.array(size.astype(np.int32)),
-                 signed(np.bitwise_xor.reduceat(np.where(even, bit, np.uint64(0)), rows[:-1])),
-                 signed(np.bitwise_xor.reduceat(np.where(even, np.uint64(0), bit), rows[:-1])),
+                 *(signed(np.bitwise_xor.reduceat(np.where(quarter == q, bit, np.uint64(0)), rows[:-1]))
+                   for q in range(len(BITS))),
                  lists(kept.view(np.int64), np.append(0, np.cumsum(first)))], fields))
-        kind = pa.struct([*zip(fields, (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(),
+        kind = pa.struct([*zip(fields, (pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * len(BITS),
                                         pa.list_(pa.int64())))])
         flat = pa.concat_arrays([p.cast(kind) for p in parts]) if parts else pa.array([], kind)
         return lists(flat, np.cumsum(np.concatenate(counts)))
@@ -104,14 +111,65 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
     return sets(text)
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether size, position of the common word and bitmaps let two lines be similar enough."""
-    size = lambda x: F.col(f"{x}.size")
-    both = size(a) + size(b)
-    needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-6)
-    share = (F.least(f"{a}.at", f"{b}.at") + F.least(size(a) - F.col(f"{a}.at"), size(b) - F.col(f"{b}.at")))
-    differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("even", "odd"))
-    return (share >= needed) & (differ <= both - 2 * needed)
+def _may_match(x: np.ndarray, y: np.ndarray, rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
+    """Whether size, place of the common word and bitmaps let the lines of two postings be similar enough."""
+    size, at = rows["size"], rows["at"]
+    both = size[x] + size[y]
+    needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
+    # Words on which two lines differ flip bits, so at least as many words differ as bits do.
+    flips = [(rows[b][x] ^ rows[b][y]).view(np.uint64) for b in BITS]
+    near = np.bitwise_count(np.bitwise_xor.reduce(flips)) <= both - 2 * needed
+    long = np.flatnonzero(near & (size[x] > SHORT) & (size[y] > SHORT))
+    near[long] = sum(np.bitwise_count(f[long]).astype(int) for f in flips) <= (both - 2 * needed)[long]
+    share = np.minimum(at[x], at[y]) + np.minimum(size[x] - at[x], size[y] - at[y])
+    return near & (share >= needed)
+
+
+def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> DataFrame:
+    """(a, b, alone): lines ``a`` that may match an earlier line ``b`` under a common word.
+
+    A line that may match the earliest one under a word is given that one only, with ``alone``
+    set, unless ``all_earlier``.  Then only postings with ``asks`` look for earlier lines.
+    """
+    names = ("word", "nth", "at", "size", *BITS, "asks")
+
+    def compare(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        word = rows["word"]
+        here = np.arange(len(word))
+        first = np.maximum.accumulate(np.where(np.diff(word, prepend=word[0] - 1) != 0, here, 0))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), False)]
+        later = here[(here > first) & rows["asks"]]
+        if not all_earlier:
+            settled = _may_match(later, first[later], rows, similarity)
+            found.append((later[settled], first[later[settled]], True))
+            later = later[~settled]
+        back = 1
+        while len(later := later[later - back >= first[later]]):
+            may = _may_match(later, later - back, rows, similarity)
+            found.append((later[may], later[may] - back, False))
+            back += 1
+        a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+        alone = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows["nth"][a]), pa.array(rows["nth"][b]), pa.array(alone)], ["a", "b", "alone"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for batch in batches:
+            waiting.append({n: batch[n].to_numpy(zero_copy_only=False) for n in names})
+            count += len(batch)
+            if count < _TOGETHER:
+                continue
+            rows = {n: np.concatenate([w[n] for w in waiting]) for n in names}
+            last = int(np.searchsorted(rows["word"], rows["word"][-1]))  # the last word may go on
+            if last:
+                yield compare({n: v[:last] for n, v in rows.items()})
+            waiting, count = [{n: v[last:] for n, v in rows.items()}], 0
+        if waiting and len((rows := {n: np.concatenate([w[n] for w in waiting]) for n in names})["word"]):
+            yield compare(rows)
+
+    return (postings.select(*names).repartition("word").sortWithinPartitions("word", "nth")
+            .mapInArrow(scan, "a long, b long, alone boolean").groupBy("a", "b").agg(F.max("alone").alias("alone")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -128,47 +186,37 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     frequencies = word_frequencies(texts)
     lines = texts.select("id", "version", F.inline(line_sets(F.col("text"), frequencies, similarity)))
     spot = F.struct("id", "version", "line")
-    sets = (lines.groupBy("copy").agg(F.min(F.struct(spot.alias("spot"), "size", "even", "odd", "words")).alias("s"))
-            .select("copy", "s.*").checkpoint())
-
-    shared = (sets.select("copy", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.min("copy").alias("least"), F.max("copy").alias("most")).where("least < most").select("word"))
-    met = (sets.select("copy", "spot", "size", "even", "odd", F.posexplode("words").alias("at", "word"))
-           .join(shared, "word").checkpoint())
-    matched = None
-    for _ in range(2):
-        # Each unmatched line meets the earliest unmatched line under each of its words.
-        left = met if matched is None else met.join(matched, "copy", "left_anti")
-        heads = left.groupBy("word").agg(F.min(F.struct("spot", "copy", "at", "size", "even", "odd")).alias("h"))
-        pairs = (left.alias("l").join(heads.select("word", "h.*").alias("h"), "word")
-                 .where((F.col("h.spot") < F.col("l.spot")) & _may_match("h", "l", similarity))
-                 .groupBy(F.col("l.copy").alias("a")).agg(F.min(F.struct("h.spot", "h.copy")).alias("h"))
-                 .select("a", F.col("h.copy").alias("b")))
-        found = _matching(texts, sets, pairs, frequencies, similarity)
-        matched = found if matched is None else matched.union(found).checkpoint()
-    left = met.join(matched, "copy", "left_anti")
-    pairs = (left.alias("l").join(met.alias("h"), "word")
-             .where((F.col("h.spot") < F.col("l.spot")) & _may_match("h", "l", similarity))
-             .select(F.col("l.copy").alias("a"), F.col("h.copy").alias("b")).distinct())
-    matched = matched.union(_matching(texts, sets, pairs, frequencies, similarity))
-
-    firsts = sets.select("copy", "spot").join(matched.withColumn("matched", F.lit(True)), "copy", "left")
+    sets = (lines.groupBy("copy").agg(F.min(F.struct(spot.alias("spot"), "size", *BITS, "words")).alias("s"))
+            .select("copy", "s.*").orderBy("spot").withColumn("nth", F.monotonically_increasing_id()).checkpoint())
+
+    postings = sets.select("nth", "size", *BITS, F.posexplode("words").alias("at", "word"))
+    pairs = _candidates(postings.withColumn("asks", F.lit(True)), similarity, all_earlier=False).checkpoint()
+    matched = _matching(texts, sets, pairs, frequencies, similarity)
+    # Lines that resembled the earliest one under a word, but match neither it nor any other so far.
+    open_ = pairs.where("alone").select(F.col("a").alias("nth")).distinct().join(matched, "nth", "left_anti").checkpoint()
+    asked = postings.join(open_.withColumn("asks", F.lit(True)), "nth", "left").withColumn("asks", F.col("asks").isNotNull())
+    words = asked.where("asks").select("word").distinct()
+    rest = _candidates(among(asked, words, "word"), similarity, all_earlier=True)
+    matched = matched.union(_matching(texts, sets, rest, frequencies, similarity))
+
+    firsts = (sets.select("copy", "spot", "nth").join(matched.withColumn("matched", F.lit(True)), "nth", "left")
+              .drop("nth"))
     return (lines.select("copy", "id", "version", "line").join(firsts, "copy")
             .where(F.col("matched").isNotNull() | (F.col("spot") != spot)).select("id", "version", "line"))
 
 
 def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies: np.ndarray,
               similarity: float) -> DataFrame:
-    """The lines ``a`` of pairs (a, b) whose full word sets are similar enough, as (copy)."""
-    pairs = pairs.checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
-    spots = sets.join(ends, "copy").select("copy", "spot.*").checkpoint()
+    """(nth): the lines ``a`` of pairs (a, b) whose full word sets are similar enough."""
+    pairs = pairs.select("a", "b").checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("nth")).distinct()
+    spots = sets.select("nth", "copy", "spot.version").join(ends, "nth").checkpoint()
     whole = (among(texts, spots.select("version").distinct(), "version").dropDuplicates(["version"])
-             .select(F.inline(line_sets(F.col("text"), frequencies, similarity, whole=True)))
-             .join(ends, "copy", "left_semi").dropDuplicates(["copy"]).select("copy", "words").checkpoint())
+             .select("version", F.inline(line_sets(F.col("text"), frequencies, similarity, whole=True)))
+             .join(spots, ["version", "copy"]).dropDuplicates(["nth"]).select("nth", "words").checkpoint())
     return (pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
             .where(jaccard(F.col("x"), F.col("y")) >= similarity - 1e-9)
-            .select(F.col("a").alias("copy")).distinct().checkpoint())
+            .select(F.col("a").alias("nth")).distinct().checkpoint())
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
