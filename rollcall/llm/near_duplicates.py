@@ -30,6 +30,8 @@ RECALL = 0.999
 HASHES = 144
 # A set of ids is sent to every task up to this many (16 MB of longs); beyond it, rows are shuffled.
 SENT_IDS = 1_000_000
+# Texts compared as one block.
+BLOCK = 64
 
 
 def bands_and_rows(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES
@@ -137,6 +139,50 @@ def _apart(met: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(split, "band").checkpoint()
 
 
+def _between_classes(texts: DataFrame, apart: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Links (a, b) between members of different classes that share a band with one main class.
+
+    Members are compared block by block, and a member yields one link to each class in a block, so a
+    large class gives neither a large row nor a row per pair.
+    """
+    group = apart.select("main", "copy", "part").distinct()
+    sets = (among(texts, group.select("copy").distinct(), "copy").dropDuplicates(["copy"])
+            .select("copy", gram_set(F.col("text"), size).alias("grams")))
+    parts = group.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    member = (group.join(sets, "copy").join(parts, "main")
+              .withColumn("block", F.pmod(F.xxhash64("copy", F.lit("block")), "blocks")).checkpoint())
+    blocks = lambda rows, name: rows.groupBy("main", "block").agg(
+        F.collect_list(F.struct("copy", "part", "grams")).alias(name)).drop("block")
+
+    @F.arrow_udf("array<struct<a: long, b: long>>")
+    def compare(odd: pa.Array, every: pa.Array) -> pa.Array:
+        out = []
+        for left, right in zip(odd, every):
+            (x, x_part, x_grams), (y, y_part, y_grams) = (
+                (r.values.field("copy").to_numpy(), r.values.field("part").to_numpy(), r.values.field("grams"))
+                for r in (left, right))
+            x_size, y_size = (g.value_lengths().to_numpy() for g in (x_grams, y_grams))
+            row = np.repeat(np.arange(len(y)), y_size)
+            grams = y_grams.flatten().to_numpy()
+            order = np.argsort(grams, kind="stable")
+            grams, row = grams[order], row[order]
+            links = []
+            for i, own in enumerate(x_grams):
+                own = own.values.to_numpy()
+                low, high = np.searchsorted(grams, own), np.searchsorted(grams, own, "right")
+                count = high - low
+                hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                both = np.bincount(row[hit], minlength=len(y))
+                near = np.flatnonzero((both >= similarity * (x_size[i] + y_size - both)) & (y_part != x_part[i]))
+                near = near[np.unique(y_part[near], return_index=True)[1]]
+                links += [{"a": min(x[i], y[j]), "b": max(x[i], y[j])} for j in near]
+            out.append(links)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return (blocks(member.where("part <> main"), "odd").join(blocks(member, "every"), "main")
+            .select(F.inline(compare("odd", "every"))))
+
+
 def _classes(docs: DataFrame, key: str, text: str, similarity: float, size: int, recall: float) -> DataFrame:
     """(id, copy, part, class_id, n_links) of every document; ``part`` is null for one without words."""
     bands, rows = bands_and_rows(similarity, recall)
@@ -152,13 +198,10 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: float, size: int,
     links = _verified(texts, first, similarity, size).checkpoint()
 
     # Members that the links so far leave apart from their band's largest class meet a member of
-    # that class; those still apart after that meet everyone in the band outside their own class.
+    # that class; those still apart after that meet everyone in such bands outside their own class.
     apart = _apart(met, links)
     links = links.union(_verified(texts, _pairs(apart, "copy", "head"), similarity, size)).checkpoint()
-    apart = _apart(met, links)
-    odd = apart.where("part <> main").select("band", F.col("copy").alias("other"), F.col("part").alias("own"))
-    rest = _pairs(odd.join(apart, "band").where("own <> part"), "copy", "other")
-    links = links.union(_verified(texts, rest, similarity, size)).distinct().checkpoint()
+    links = links.union(_between_classes(texts, _apart(met, links), similarity, size)).distinct().checkpoint()
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("copy")).groupBy("copy")
               .agg(F.count(F.lit(1)).alias("links")))
