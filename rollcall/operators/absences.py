@@ -27,7 +27,6 @@ from rollcall.operators.enrollment import (enrollment_envelope, enrollment_spell
                                            school_days)
 from rollcall.operators.roster import active_students, mailable_students
 from rollcall.settings import DEFAULT_SETTINGS, ReportSettings, as_date
-from rollcall.sources.tables import bounded
 
 COUNT_COLUMNS = ("id", "gr", "ln", "fn", "sn", "sc", "cl", "num_all_day_abs",
                  "num_class_abs", "num_days_enr", "da", "de", "dp")
@@ -61,9 +60,9 @@ def weighted_marks(attendance: DataFrame, calendar: DataFrame, absence_codes: Da
     for something are kept, so the result holds absences, not attendance.
     """
     marks = attendance_marks_long(attendance.where(_in(schools)))
-    codes = bounded(absence_codes.where(_in(schools)).select(
+    codes = (absence_codes.where(_in(schools)).select(
         F.col("sc").alias("_a_sc"), F.col("cd"), F.col("ad")))
-    days = bounded(school_days(calendar).where(_in(schools)).select(
+    days = (school_days(calendar).where(_in(schools)).select(
         F.col("sc").alias("_c_sc"), F.col("dt").alias("_c_dt"), "bl"))
     absent_code = (F.col("ad") == 0)
     all_day = ((F.col("period") == F.lit("AL")) & absent_code
@@ -80,9 +79,13 @@ def weighted_marks(attendance: DataFrame, calendar: DataFrame, absence_codes: Da
 
 
 def covered_marks(spells: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each weighted mark once per spell of its student that covers its date."""
+    """Each weighted mark once per spell of its student that covers its date.
+
+    Spells that differ only in the permanent id are one spell: marks belong to school and student
+    number, and must not count once for each id.
+    """
     sp = spells.select(F.col("sc").alias("_s_sc"), F.col("sn").alias("_s_sn"),
-                       F.col("ed").alias("_s_ed"), F.col("ld").alias("_s_ld"))
+                       F.col("ed").alias("_s_ed"), F.col("ld").alias("_s_ld")).distinct()
     return (marks.join(sp, (marks["sc"] == sp["_s_sc"]) & (marks["sn"] == sp["_s_sn"])
                        & (marks["dt"] >= sp["_s_ed"]) & (marks["dt"] <= sp["_s_ld"]))
             .drop("_s_sc", "_s_sn", "_s_ed", "_s_ld"))
@@ -159,7 +162,7 @@ def attendance_details(students: DataFrame, enrollments: DataFrame, calendar: Da
     """
     d = as_date(run_date)
     recent = last_school_days(calendar, run_date, settings).distinct()
-    days = bounded(calendar.where(_in(schools))
+    days = (calendar.where(_in(schools))
                    .join(F.broadcast(recent), "dt", "left_semi")
                    .select(F.col("sc").alias("_c_sc"), "dy", "dt", "bl"))
     stu = students.where(_in(schools)).select("sc", "sn", "id")
@@ -169,7 +172,7 @@ def attendance_details(students: DataFrame, enrollments: DataFrame, calendar: Da
            .join(days.select(F.col("_c_sc").alias("sc"), "dy"), ["sc", "dy"], "left_semi")
            .select(F.col("sc").alias("_t_sc"), F.col("sn").alias("_t_sn"),
                    F.col("dy").alias("_t_dy"), "al", "a0", "a1", "a2", "a3", "a4", "a5", "a6"))
-    codes = bounded(absence_codes.where(_in(schools)).select(
+    codes = (absence_codes.where(_in(schools)).select(
         F.col("sc").alias("_a_sc"), F.col("cd").alias("_a_cd")))
     rows = (stu.join(days, stu["sc"] == days["_c_sc"])
             .join(env, (F.col("sc") == env["_e_sc"]) & (F.col("sn") == env["_e_sn"])

@@ -16,7 +16,6 @@ from rollcall.functions.marks import MARK_COLUMNS, is_mark
 from rollcall.functions.text import bad_email
 from rollcall.operators.enrollment import current_year, school_days
 from rollcall.settings import as_date
-from rollcall.sources.tables import bounded
 
 
 def _marks(attendance: DataFrame, *keep) -> DataFrame:
@@ -52,10 +51,10 @@ def unknown_code_audit(attendance: DataFrame, absence_codes: DataFrame,
     """(sc, code) of live marks that the school or the district map does not define."""
     counts = (_marks(attendance.where(F.col("del") == 0), "sc")
               .groupBy("sc", "code").agg(F.count(F.lit(1)).alias("marks")))
-    school = bounded(absence_codes.where(F.col("del") == 0)
+    school = (absence_codes.where(F.col("del") == 0)
                      .select("sc", F.col("cd").alias("code")).distinct()
                      .withColumn("_school", F.lit(True)))
-    district = bounded(code_map.select(F.col("cd").alias("code")).distinct()
+    district = (code_map.select(F.col("cd").alias("code")).distinct()
                        .withColumn("_map", F.lit(True)))
     flagged = (counts.join(school, ["sc", "code"], "left").join(district, "code", "left")
                .select("sc", "code", "marks",
@@ -67,7 +66,7 @@ def unknown_code_audit(attendance: DataFrame, absence_codes: DataFrame,
 def code_definition_conflicts(absence_codes: DataFrame, code_map: DataFrame) -> DataFrame:
     """Live school definitions whose absence flag differs from the district map's."""
     school = absence_codes.where(F.col("del") == 0).select("sc", "cd", F.col("ad").alias("school_ad"))
-    district = bounded(code_map.select("cd", F.col("ad").alias("map_ad")))
+    district = code_map.select("cd", F.col("ad").alias("map_ad"))
     differ = (F.col("school_ad").isNull() | F.col("map_ad").isNull()
               | (F.col("school_ad") != F.col("map_ad")))
     return school.join(district, "cd").where(differ).select("sc", "cd", "school_ad", "map_ad").distinct()
@@ -128,7 +127,7 @@ def marks_outside_enrollment(attendance: DataFrame, students: DataFrame, calenda
                                & F.greatest(*[is_mark(c) for c in MARK_COLUMNS]))
               .select("sc", "sn", "dy", "dt"))
     known = students.select("sc", "sn").distinct()
-    days = bounded(school_days(calendar).select("sc", "dt").distinct())
+    days = school_days(calendar).select("sc", "dt").distinct()
     no_student = marked.join(known, ["sc", "sn"], "left_anti").withColumn("reason", F.lit("no_student"))
     of_student = marked.join(known, ["sc", "sn"], "left_semi")
     not_school_day = (of_student.join(days, ["sc", "dt"], "left_anti")

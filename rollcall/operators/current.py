@@ -6,21 +6,21 @@ key, the row with the latest ``dts`` (ties broken by the lowest ``del`` and
 then the values, so the choice never depends on arrival order), and leaves
 out keys whose chosen row is a deletion.
 
-``upsert_latest`` keeps such a table on storage.  The stored table holds the
-chosen version of every key, deletions included, so that an older row that
-arrives later can never bring a deleted key back.  It is partitioned by a
-column derived from the key; a merge rewrites only the partitions that the
-incoming rows touch.
+A kept table is a folder with one subfolder per batch of incoming rows.  A batch
+only ever writes its own subfolder, so a stop in mid-write or a repeated batch
+harms no other, and readers choose the latest version among all batches.
+Deletions are kept like other versions: an older row that arrives later can
+never bring a deleted key back.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from rollcall.functions.marks import MARK_COLUMNS
-from rollcall.sources.tables import shared_dir
 
 ATTENDANCE_KEY = ("sc", "sn", "dy")
 CONTACT_KEY = ("pid", "sq")
@@ -67,54 +67,44 @@ def contacts_current(contacts: DataFrame) -> DataFrame:
     return chosen.where(F.col("del") == 0).select(*CONTACTS_CURRENT_COLUMNS)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def write_batch(rows: DataFrame, table_path: str, batch: int) -> None:
+    """Write one batch of a kept table, replacing an earlier attempt at the same batch."""
+    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a kept table with their ``batch`` number; none if nothing was written yet."""
+    every = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(every).parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], every)
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, table_path: str, keys,
-                  order: list[Column], partition_col: str) -> DataFrame:
-    """Merge ``incoming`` versions into the stored table of chosen versions.
-
-    Only partitions of ``partition_col`` that occur in ``incoming`` are read
-    and rewritten.  The merged partitions are checkpointed (in the shared
-    checkpoint folder) before the overwrite so that the job never reads the
-    files it replaces.  Merging the same rows again leaves the table as it
-    was, so a retried or repeated run is harmless.  Returns the stored table.
+                  order: list[Column], batch: int | None = None) -> DataFrame:
+    """Add ``incoming`` versions to a kept table and return its latest version of each key.
+
+    Without a ``batch`` number, one is derived from the rows, so that merging the same rows
+    again leaves the table as it was.
     """
-    shared_dir(spark)
-    batch = latest_versions(incoming, keys, order)
-    stored = _read_if_present(spark, table_path)
-    if stored is not None:
-        touched = batch.select(partition_col).distinct()
-        before = stored.join(F.broadcast(touched), partition_col, "left_semi")
-        batch = latest_versions(before.unionByName(batch.select(*stored.columns)), keys, order)
-    merged = batch.checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(table_path))
-    return spark.read.parquet(table_path)
+    rows = latest_versions(incoming, keys, order)
+    if batch is None:
+        batch = incoming.agg(F.coalesce(F.bit_xor(F.xxhash64(*incoming.columns)), F.lit(0))).first()[0]
+    write_batch(rows, table_path, batch)
+    return latest_versions(read_batches(spark, table_path, incoming.schema), keys, order).drop("batch")
 
 
 def upsert_attendance(spark: SparkSession, attendance: DataFrame, table_path: str) -> DataFrame:
-    """Merge attendance writes into the stored student-day table (by school day)."""
-    return upsert_latest(spark, attendance, table_path, ATTENDANCE_KEY,
-                         attendance_version_order(), "dy")
-
-
-def hash_bucket(*cols, buckets: int = 64) -> Column:
-    """Storage partition of a key: one of ``buckets`` hash buckets."""
-    return F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]),
-                  F.lit(buckets)).cast("int")
+    """Merge attendance writes into the kept student-day table."""
+    return upsert_latest(spark, attendance, table_path, ATTENDANCE_KEY, attendance_version_order())
 
 
 def upsert_contacts(spark: SparkSession, contacts: DataFrame, table_path: str) -> DataFrame:
-    """Merge contact changes into the stored contacts table (by id bucket)."""
-    rows = contacts.withColumn("bucket", hash_bucket("pid"))
-    return upsert_latest(spark, rows, table_path, CONTACT_KEY, contact_version_order(), "bucket")
+    """Merge contact changes into the kept contacts table."""
+    return upsert_latest(spark, contacts, table_path, CONTACT_KEY, contact_version_order())
 
 
 def current_view(stored: DataFrame, columns) -> DataFrame:

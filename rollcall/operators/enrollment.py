@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import day_label, weekday_index
 from rollcall.functions.marks import period_meets
 from rollcall.settings import DEFAULT_SETTINGS, ReportSettings, as_date
-from rollcall.sources.tables import bounded
 
 
 def current_year(enrollments: DataFrame) -> Column:
@@ -58,7 +57,7 @@ def enrolled_days(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     Overlapping spells and repeated calendar rows repeat days.  The calendar
     side has a fixed size per school year and is broadcast after a check.
     """
-    days = bounded(school_days(calendar).select(
+    days = (school_days(calendar).select(
         F.col("sc").alias("_c_sc"), "dy", "dt"))
     return (spells.join(days, (spells["sc"] == days["_c_sc"])
                         & (days["dt"] >= spells["ed"]) & (days["dt"] <= spells["ld"]))
@@ -90,7 +89,7 @@ def membership_day_counts(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     at most once per student and the count needs no distinct.  The expansion
     against the broadcast calendar is aggregated before any shuffle.
     """
-    days = bounded(school_days(calendar).select(
+    days = (school_days(calendar).select(
         F.col("sc").alias("_c_sc"), "dy", "dt").distinct())
     ranges = merged_spells(spells)
     return (ranges.join(days, (ranges["sc"] == days["_c_sc"])

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.comparison import absence_band, median_bar_width, student_bar_width
 from rollcall.functions.marks import PERIOD_COLUMNS, code_label, is_mark, mark_color
-from rollcall.sources.tables import bounded
 
 LEADING_COLUMNS = ("sc", "id", "ln", "fn", "cl", "num_all_day_abs", "num_days_avg_miss",
                    "stumiss_width", "avgmiss_width", "abs_graph_bg", "codes_used")
@@ -111,7 +110,7 @@ def code_label_colors(attendance: DataFrame, code_map: DataFrame) -> DataFrame:
     codes = (attendance.select(F.explode(F.array(*[F.col(c) for c in
                                                    ("al", "a0") + PERIOD_COLUMNS])).alias("code"))
              .where(is_mark("code")).distinct())
-    defs = bounded(code_map_load(code_map))
+    defs = code_map_load(code_map)
     return (codes.join(defs, codes["code"] == defs["cd"], "left")
             .select("code", code_label("code", "ti").alias("label"),
                     mark_color("code", "ad", "ty").alias("color")))
@@ -127,7 +126,7 @@ def grid_cells(day_marks: DataFrame, slots: DataFrame, code_map: DataFrame) -> D
     cells = placed.select("id", "slot", F.inline(F.array(*[
         F.struct(F.lit(k).alias("k"), F.col(c).alias("code"))
         for k, c in enumerate(("al",) + PERIOD_COLUMNS)])))
-    defs = bounded(code_map_load(code_map))
+    defs = code_map_load(code_map)
     marked = cells.where(is_mark("code"))
     return (marked.join(defs, marked["code"] == defs["cd"], "left")
             .select("id", "slot", "k", "code",
@@ -207,7 +206,7 @@ def percentile_rank(counts: DataFrame) -> DataFrame:
              .withColumn("_n", total)
              .select("sc", v, F.when(F.col("_n") <= 1, F.lit(0.0))
                      .otherwise(F.col("_below") / (F.col("_n") - 1)).alias("pct_rank")))
-    return counts.join(bounded(ranks), ["sc", v]).select("sc", "sn", "id", v, "pct_rank")
+    return counts.join(ranks, ["sc", v]).select("sc", "sn", "id", v, "pct_rank")
 
 
 def absence_rate(counts: DataFrame) -> Column:

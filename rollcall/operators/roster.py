@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.settings import DEFAULT_SETTINGS, ReportSettings, as_date
-from rollcall.sources.tables import bounded
 
 ROSTER_COLUMNS = (
     "id", "ln", "fn", "bd", "sc", "nm", "gr", "ad", "cy", "st", "zc", "tl", "cl", "pg",
@@ -73,9 +72,9 @@ def student_roster(students: DataFrame, schools: DataFrame, staff: DataFrame,
     tag, and finally school, number and the joined names for a stable order.
     """
     act = active_students(students, run_date, settings)
-    school_names = bounded(schools.select(F.col("cd").alias("_sc_cd"), "nm"))
-    counselors = bounded(staff.select(F.col("sc").alias("_t_sc"), F.col("tn").alias("_t_tn"), "te"))
-    fluency = bounded(language_fluency_codes(code_values))
+    school_names = schools.select(F.col("cd").alias("_sc_cd"), "nm")
+    counselors = staff.select(F.col("sc").alias("_t_sc"), F.col("tn").alias("_t_tn"), "te")
+    fluency = language_fluency_codes(code_values)
     joined = (act
               .join(school_names, act["sc"] == school_names["_sc_cd"], "left")
               .join(counselors, (act["cu"] == counselors["_t_tn"]) & (act["sc"] == counselors["_t_sc"]), "left")

@@ -19,7 +19,6 @@ from rollcall.functions.dates import week_start, weekday_index, weekday_name
 from rollcall.functions.marks import MARK_COLUMNS, PERIOD_COLUMNS, is_mark
 from rollcall.operators.enrollment import membership_day_counts, merged_spells, school_days
 from rollcall.settings import DEFAULT_SETTINGS, ReportSettings, as_date
-from rollcall.sources.tables import bounded
 
 
 def absent_code_definitions(absence_codes: DataFrame,
@@ -34,7 +33,7 @@ def absent_code_definitions(absence_codes: DataFrame,
 def absent_days(current: DataFrame, absence_codes: DataFrame,
                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Current student-days (sc, sn, dy, dt) that are absent days."""
-    defs = bounded(absent_code_definitions(absence_codes, settings))
+    defs = absent_code_definitions(absence_codes, settings)
     return current.join(defs, ["sc", "al"], "left_semi").select("sc", "sn", "dy", "dt")
 
 
@@ -49,7 +48,7 @@ def membership_days(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     Spells are merged first, so every day appears once per student without
     a distinct over the expanded rows.
     """
-    days = bounded(distinct_school_days(calendar).withColumnRenamed("sc", "_c_sc"))
+    days = distinct_school_days(calendar).withColumnRenamed("sc", "_c_sc")
     ranges = merged_spells(spells)
     return (ranges.join(days, (ranges["sc"] == days["_c_sc"])
                         & (days["dt"] >= ranges["ed"]) & (days["dt"] <= ranges["ld"]))
@@ -62,7 +61,7 @@ def absent_membership_days(spells: DataFrame, calendar: DataFrame, absent: DataF
     Only absent days are joined to the spells, so the work follows the
     number of absences, not the number of enrolled days.
     """
-    days = bounded(distinct_school_days(calendar).select(
+    days = (distinct_school_days(calendar).select(
         F.col("sc").alias("_c_sc"), F.col("dy").alias("_c_dy"), F.col("dt").alias("_c_dt")))
     on_days = (absent.join(days, (absent["sc"] == days["_c_sc"]) & (absent["dy"] == days["_c_dy"]))
                .select("sc", "sn", "dy", F.col("_c_dt").alias("dt")).distinct())
@@ -125,7 +124,7 @@ def abnormal_absence_days(daily: DataFrame, threshold: float = 3.0) -> DataFrame
 def period_absence_heatmap(current: DataFrame, absence_codes: DataFrame, run_date) -> DataFrame:
     """Absent period marks by school, weekday name and period 1..6, up to the run date."""
     d = as_date(run_date)
-    defs = bounded(absence_codes.where((F.col("del") == 0) & (F.col("ad") == 0))
+    defs = (absence_codes.where((F.col("del") == 0) & (F.col("ad") == 0))
                    .select("sc", F.col("cd").alias("code")).distinct())
     marks = (current.where(F.col("dt") <= F.lit(d))
              .select("sc", "dt", F.inline(F.array(*[
@@ -167,7 +166,7 @@ def _indexed_school_days(calendar: DataFrame) -> DataFrame:
 
 
 def _absent_school_days(absent: DataFrame, calendar: DataFrame) -> DataFrame:
-    idx = bounded(_indexed_school_days(calendar))
+    idx = _indexed_school_days(calendar)
     return absent.select("sc", "sn", "dt").distinct().join(idx, ["sc", "dt"])
 
 
@@ -190,7 +189,7 @@ def current_absence_streak(active: DataFrame, absent: DataFrame, calendar: DataF
     more school days up to the run date, with the length of that run."""
     d = as_date(run_date)
     idx = _indexed_school_days(calendar)
-    latest = bounded(idx.where(F.col("dt") <= F.lit(d)).groupBy("sc")
+    latest = (idx.where(F.col("dt") <= F.lit(d)).groupBy("sc")
                      .agg(F.max("idx").alias("_last")))
     days = _absent_school_days(absent, calendar).join(latest, "sc").where(F.col("idx") <= F.col("_last"))
     w = Window.partitionBy("sc", "sn").orderBy("idx")

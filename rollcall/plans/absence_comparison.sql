@@ -11,7 +11,7 @@ act AS (
 enr AS (SELECT sc, sn, id, yr, ed, ld, del FROM enrollments),
 cur AS (SELECT max(yr) AS y FROM enr WHERE del = 0),
 spells AS (
-  SELECT DISTINCT sc, id, sn, ed, coalesce(ld, DATE '2024-02-20') AS ld
+  SELECT DISTINCT sc, sn, ed, coalesce(ld, DATE '2024-02-20') AS ld
   FROM enr WHERE del = 0 AND yr = (SELECT y FROM cur)),
 cal AS (SELECT sc, dy, dt, rtrim(ho) AS ho, rtrim(bl) AS bl FROM calendar),
 att AS (

@@ -31,7 +31,6 @@ def daily_absence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.daily_absence_stream(
         spark, st.stream_source(tables_dir), t.absence_codes,
         store_for(spark, tables_dir, "stream_daily_current"),
-        store_for(spark, tables_dir, "stream_daily_absence"),
         store_for(spark, tables_dir, "stream_daily_absence.checkpoint"))
 
 
@@ -39,11 +38,11 @@ def absence_counts_stream(spark: SparkSession, tables_dir: str, run_date=DEFAULT
                           schools=DEFAULT_COHORT) -> DataFrame:
     """Year-to-date absence counts maintained from streamed attendance rows."""
     t = Tables(spark, tables_dir)
-    tag = f"stream_absence_counts_{run_date}_{'-'.join(map(str, schools))}"
     return st.absence_counts_stream(
         spark, st.stream_source(tables_dir), t.students, t.enrollments, t.calendar,
         t.absence_codes, run_date, schools,
-        store_for(spark, tables_dir, tag), store_for(spark, tables_dir, tag + ".checkpoint"))
+        store_for(spark, tables_dir, "stream_absence_weights"),
+        store_for(spark, tables_dir, "stream_absence_weights.checkpoint"))
 
 
 def absence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from rollcall.sources.schemas import SCHEMAS
 
-# Largest row count that a join side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
 
@@ -60,28 +57,16 @@ def trimmed(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     ])
 
 
-_checked_paths: dict[str, T.StructType] = {}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, trim: bool = True,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema; strings right-trimmed unless ``trim=False``.
 
-    The stored schema of a path is checked the first time it is read in a
-    process; later reads pass the file schema to the reader and skip schema
-    inference.
+    The stored schema is checked on every load.
     """
     declared = schema or SCHEMAS[name]
-    path = table_path(tables_dir, name)
-    stored = _checked_paths.get(path)
-    if stored is None:
-        stored = spark.read.parquet(path).schema
-        check_schema(name, stored, declared)
-        _checked_paths[path] = stored
-    raw = spark.read.schema(stored).parquet(path)
-    cols = [F.col(f.name) for f in declared.fields]
-    df = raw.select(cols)
-    return trimmed(df, declared) if trim else df
+    raw = spark.read.parquet(table_path(tables_dir, name))
+    check_schema(name, raw.schema, declared)
+    return trimmed(raw, declared) if trim else raw.select(*declared.names)
 
 
 class Tables:
@@ -111,24 +96,6 @@ class Tables:
         raise AttributeError(name)
 
 
-_bounded_checks: dict[int, bool] = {}
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops at ``max_rows + 1``) and is
-    remembered per plan.  A side that is too large is returned unhinted, so
-    Spark falls back to a shuffled join.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _bounded_checks.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _bounded_checks[key] = small
-    return F.broadcast(df) if small else df
-
-
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 

@@ -1,33 +1,33 @@
 """Streaming jobs over attendance writes.
 
 Attendance rows arrive as files (any order, any batching).  Each job reads
-them with Structured Streaming, keeps its progress and state in a checkpoint
-folder, and writes its result table with idempotent merges, so a stopped and
-restarted job neither loses nor repeats rows.
-
-* ``attendance_change_stream`` upserts every micro-batch into the current
-  student-day table (latest write wins, deletions remove the day).
-* ``daily_absence_stream`` does the same and then recounts the absent
-  students of every (school, date) the batch touched.
-* ``absence_counts_stream`` keeps the year-to-date sums of weighted marks in
-  Spark's state store; every live row adds to its student's sums, so the
-  sums are independent of arrival order.
+them with Structured Streaming, keeps its progress in a checkpoint folder, and
+writes each micro-batch to a folder of its own, so a stopped and restarted job
+neither loses nor repeats rows.
+
+* ``attendance_change_stream`` keeps the current student-day table (latest
+  write wins, deletions remove the day).
+* ``daily_absence_stream`` counts the absent students of each school and date
+  in that table.
+* ``absence_counts_stream`` keeps the weights of each student's absent marks
+  by date.  Enrolment and run date are applied on reading, so one store
+  serves every week and a new week reads new files only.
 * ``absence_alert_stream`` keeps each student's versions in per-student
   state and records, for thresholds 3, 5 and 10, the first write time at
-  which the student's absent days reached the threshold.
+  which the student's absent days reached the threshold.  A correction that
+  takes a student below a threshold withdraws the alert.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rollcall.functions.marks import MARK_COLUMNS
@@ -38,7 +38,7 @@ from rollcall.operators import trends as tr_ops
 from rollcall.operators.roster import active_students, mailable_students
 from rollcall.settings import DEFAULT_SETTINGS, ReportSettings
 from rollcall.sources.schemas import ATTENDANCE
-from rollcall.sources.tables import bounded, trimmed
+from rollcall.sources.tables import trimmed
 
 ALERT_THRESHOLDS = (3, 5, 10)
 
@@ -60,8 +60,8 @@ def attendance_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 def stream_source(tables_dir: str, name: str = "attendance") -> str:
     """Stream path of a table stored as ``<name>.parquet`` (a file or a folder)."""
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    return path if os.path.isdir(path) else path + "*"
+    # A pattern that matches only this name, since a stream reads a folder or a pattern, not a file.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -70,105 +70,55 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def attendance_change_stream(spark: SparkSession, source: str, table_path: str,
                              checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Upsert streamed attendance writes into the current student-day table.
+    """The live rows of the current student-day table, once every available file is processed."""
+    order = cur_ops.attendance_version_order()
 
-    Returns the live rows of the table once every available file is processed.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        cur_ops.upsert_attendance(batch.sparkSession, batch, table_path)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        cur_ops.write_batch(cur_ops.latest_versions(batch, cur_ops.ATTENDANCE_KEY, order), table_path, batch_id)
 
     stream = attendance_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    stored = _read_or_empty(spark, table_path, ATTENDANCE.simpleString())
-    return cur_ops.current_view(stored, cur_ops.ATTENDANCE_CURRENT_COLUMNS)
-
-
-def _upsert_rows(session: SparkSession, rows: DataFrame, path: str, keys, batch_id: int) -> DataFrame:
-    """Replace the rows of ``keys`` in the table at ``path`` by ``rows``.
-
-    The newest batch wins, and only the hash buckets of the incoming keys
-    are rewritten.  Replaying a batch writes the same rows again.
-    """
-    tagged = (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-              .withColumn("bucket", cur_ops.hash_bucket(*keys)))
-    return cur_ops.upsert_latest(session, tagged, path, keys, [F.col("_batch").desc()], "bucket")
-
-
-DAILY_SCHEMA = "sc int, dt date, absent_students bigint"
+    _run(stream.writeStream.foreachBatch(keep), checkpoint)
+    stored = cur_ops.read_batches(spark, table_path, ATTENDANCE)
+    chosen = cur_ops.latest_versions(stored, cur_ops.ATTENDANCE_KEY, order)
+    return cur_ops.current_view(chosen, cur_ops.ATTENDANCE_CURRENT_COLUMNS)
 
 
 def daily_absence_stream(spark: SparkSession, source: str, absence_codes: DataFrame,
-                         current_path: str, counts_path: str, checkpoint: str,
-                         max_files_per_trigger: int = 1,
+                         current_path: str, checkpoint: str, max_files_per_trigger: int = 1,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per (sc, dt), the number of students whose current row that day is absent.
-
-    Each batch is merged into the current table; then the days it touched
-    (the dates of the incoming rows and of the versions they replace) are
-    recounted from the current table and replaced in the counts table.
-    """
-    defs = absence_codes.cache()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.cache()
-        keys = batch.select(*cur_ops.ATTENDANCE_KEY).distinct()
-        before = _read_or_empty(session, current_path, ATTENDANCE.simpleString())
-        old_days = before.join(keys, list(cur_ops.ATTENDANCE_KEY), "left_semi").select("sc", "dt")
-        touched = old_days.unionByName(batch.select("sc", "dt")).distinct().checkpoint(eager=True)
-        stored = cur_ops.upsert_attendance(session, batch, current_path)
-        live = cur_ops.current_view(stored, cur_ops.ATTENDANCE_CURRENT_COLUMNS)
-        on_days = live.join(F.broadcast(touched), ["sc", "dt"], "left_semi")
-        recount = (tr_ops.absent_days(on_days, defs, settings)
-                   .groupBy("sc", "dt").agg(F.countDistinct("sn").alias("absent_students")))
-        per_day = (touched.join(recount, ["sc", "dt"], "left")
-                   .select("sc", "dt", F.coalesce("absent_students", F.lit(0)).cast("long")
-                           .alias("absent_students")))
-        _upsert_rows(session, per_day, counts_path, ("sc", "dt"), batch_id)
-        batch.unpersist()
-
-    stream = attendance_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    counts = _read_or_empty(spark, counts_path, DAILY_SCHEMA)
-    return counts.where(F.col("absent_students") > 0).select("sc", "dt", "absent_students")
+    """Per (sc, dt), the number of students whose current row that day is absent."""
+    live = attendance_change_stream(spark, source, current_path, checkpoint, max_files_per_trigger)
+    return (tr_ops.absent_days(live, absence_codes, settings)
+            .groupBy("sc", "dt").agg(F.countDistinct("sn").alias("absent_students")))
 
 
-SUMS_SCHEMA = "sc int, sn bigint, _all bigint, _class bigint"
+WEIGHTS = T.StructType([T.StructField("sc", T.IntegerType()), T.StructField("sn", T.LongType()),
+                        T.StructField("dt", T.DateType()), T.StructField("w_all", T.LongType()),
+                        T.StructField("w_class", T.LongType())])
 
 
 def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
                           enrollments: DataFrame, calendar: DataFrame, absence_codes: DataFrame,
-                          run_date, schools, sums_path: str, checkpoint: str,
+                          run_date, schools, weights_path: str, checkpoint: str,
                           max_files_per_trigger: int = 1,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Year-to-date absence counts kept up to date from streamed attendance rows.
 
-    Each live row's weighted marks are joined to the static spells and
-    calendar and added to per-student sums held in the state store (update
-    mode).  Updated sums are merged into the sums table; the counts are the
-    sums joined to the static enrolled-day counts and students rows.
+    Each batch's weighted marks are summed by student and date and kept, for all schools.  The
+    counts are those sums within the spells up to ``run_date``.
     """
-    stream = attendance_stream(spark, source, max_files_per_trigger)
-    spells = enr_ops.enrollment_spells(enrollments, run_date).where(F.col("sc").isin(*schools))
-    static_spells = bounded(spells.select("sc", "sn", "ed", "ld"))
-    marks = abs_ops.weighted_marks(stream, calendar, absence_codes, schools, settings)
-    covered = abs_ops.covered_marks(static_spells, marks)
-    sums = covered.groupBy("sc", "sn").agg(F.sum("w_all").alias("_all"), F.sum("w_class").alias("_class"))
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        marks = abs_ops.weighted_marks(batch, calendar, absence_codes, None, settings)
+        cur_ops.write_batch(marks.groupBy("sc", "sn", "dt").agg(
+            F.sum("w_all").alias("w_all"), F.sum("w_class").alias("w_class")), weights_path, batch_id)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _upsert_rows(batch.sparkSession, batch, sums_path, ("sc", "sn"), batch_id)
-
-    _run(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    totals = _read_or_empty(spark, sums_path, SUMS_SCHEMA).select("sc", "sn", "_all", "_class")
+    _run(attendance_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
+    spells = enr_ops.enrollment_spells(enrollments, run_date).where(F.col("sc").isin(*schools))
+    weights = cur_ops.read_batches(spark, weights_path, WEIGHTS).where(F.col("sc").isin(*schools))
+    totals = (abs_ops.covered_marks(spells, weights).groupBy("sc", "sn")
+              .agg(F.sum("w_all").alias("_all"), F.sum("w_class").alias("_class")))
     days = enr_ops.membership_day_counts(spells, calendar)
     copies = (mailable_students(students, settings).where(F.col("sc").isin(*schools))
               .groupBy("sc", "sn").agg(F.count(F.lit(1)).alias("_copies")))
@@ -182,7 +132,8 @@ def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
     return act.join(counts, ["sc", "sn"]).withColumn("cl", cl).select(*abs_ops.COUNT_COLUMNS)
 
 
-ALERT_SCHEMA = "sc int, sn bigint, threshold int, reached_at timestamp_ntz"
+ALERTS = T.StructType([T.StructField("sc", T.IntegerType()), T.StructField("sn", T.LongType()),
+                       T.StructField("threshold", T.IntegerType()), T.StructField("reached_at", T.TimestampNTZType())])
 _VERSION_FIELDS = ["dy", "dts", "del", "absent"] + list(MARK_COLUMNS)
 
 
@@ -213,8 +164,8 @@ def _first_reached(versions: pd.DataFrame, thresholds) -> dict[int, object]:
 
 
 def _alert_updates(key, pdfs, state):
-    """Per-student state: every version seen so far; emits thresholds whose
-    first-reached time is new or moved."""
+    """Per-student state: every version seen so far; emits thresholds whose first-reached
+    time is new or moved, and those no longer reached with a missing time."""
     sc, sn = key
     frames = []
     emitted: dict[int, object] = {}
@@ -235,6 +186,9 @@ def _alert_updates(key, pdfs, state):
         if emitted.get(k) != pd.Timestamp(t):
             out.append((sc, sn, k, pd.Timestamp(t)))
             emitted[k] = pd.Timestamp(t)
+    for k in [k for k in emitted if k not in found]:
+        out.append((sc, sn, k, pd.NaT))
+        del emitted[k]
     state.update((allv.to_json(orient="split", date_format="iso", date_unit="us"),
                   ";".join(f"{k}={v.isoformat()}" for k, v in emitted.items())))
     if out:
@@ -246,20 +200,21 @@ def absence_alert_stream(spark: SparkSession, source: str, absence_codes: DataFr
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """(sc, sn, threshold, reached_at) for each threshold a student's absent days reached."""
     stream = attendance_stream(spark, source, max_files_per_trigger)
-    defs = bounded(tr_ops.absent_code_definitions(absence_codes, settings)
+    defs = (tr_ops.absent_code_definitions(absence_codes, settings)
                    .withColumn("absent", F.lit(True)))
     flagged = (stream.join(defs, ["sc", "al"], "left")
                .withColumn("absent", F.coalesce("absent", F.lit(False))))
     alerts = flagged.groupBy("sc", "sn").applyInPandasWithState(
         _alert_updates,
-        outputStructType=ALERT_SCHEMA,
+        outputStructType=ALERTS,
         stateStructType="versions string, alerts string",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _upsert_rows(batch.sparkSession, batch, alerts_path, ("sc", "sn", "threshold"), batch_id)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        cur_ops.write_batch(batch, alerts_path, batch_id)
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return _read_or_empty(spark, alerts_path, ALERT_SCHEMA).select(
-        "sc", "sn", F.col("threshold").cast("int"), "reached_at")
+    _run(alerts.writeStream.outputMode("update").foreachBatch(keep), checkpoint)
+    stored = cur_ops.read_batches(spark, alerts_path, ALERTS)
+    return (cur_ops.latest_versions(stored, ("sc", "sn", "threshold"), [F.col("batch").desc()])
+            .where(F.col("reached_at").isNotNull()).select("sc", "sn", "threshold", "reached_at"))

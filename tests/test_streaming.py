@@ -51,7 +51,7 @@ def test_daily_stream_matches_batch(spark, split_source):
     base = _fresh("daily")
     t = Tables(spark, SMALL)
     got = rows_of_spark(st.daily_absence_stream(spark, split_source, t.absence_codes, f"{base}/cur",
-                                                f"{base}/counts", f"{base}/ck", 2))
+                                                f"{base}/ck", 2))
     want = rows_of_duck(duck_for(SMALL), stored_sql("daily_absence_stream"))
     assert_same_rows(got, want, "daily stream")
 
