@@ -2,9 +2,9 @@
 
 A line is the set of its words.  Words are ordered from rare to common, so two
 lines similar enough must share a word among their first few; lines are joined
-on those words only.  Size, the words' positions and a parity bitmap of the
-whole set bound how many words a pair can share, and what passes is compared in
-full.  A line goes when an earlier line, by document key and place, matches it.
+on those words only.  Sizes, a parity bitmap of the whole set and the number of
+words under which a pair meets rule out most pairs, and what is left is compared
+in full.  A line goes when an earlier line, by document key and place, matches it.
 
 Copies and slight variants of one line never meet as all pairs: lines of equal
 words are one, and under each word a line that resembles the earliest one there
@@ -111,30 +111,44 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
     return sets(text)
 
 
+def _differences(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many words of two similar lines may be in one only, from the sum of their sizes."""
+    return size - 2 * np.ceil(size * (similarity / (1 + similarity)) - 1e-6)
+
+
 def _may_match(x: np.ndarray, y: np.ndarray, rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
-    """Whether size, place of the common word and bitmaps let the lines of two postings be similar enough."""
-    size, at = rows["size"], rows["at"]
+    """Whether sizes and bitmaps let the lines of two postings be similar enough."""
+    size, fold = rows["size"], rows["fold"]
     both = size[x] + size[y]
-    needed = np.ceil(both * (similarity / (1 + similarity)) - 1e-6)
     # Words on which two lines differ flip bits, so at least as many words differ as bits do.
-    flips = [(rows[b][x] ^ rows[b][y]).view(np.uint64) for b in BITS]
-    near = np.bitwise_count(np.bitwise_xor.reduce(flips)) <= both - 2 * needed
-    long = np.flatnonzero(near & (size[x] > SHORT) & (size[y] > SHORT))
-    near[long] = sum(np.bitwise_count(f[long]).astype(int) for f in flips) <= (both - 2 * needed)[long]
-    share = np.minimum(at[x], at[y]) + np.minimum(size[x] - at[x], size[y] - at[y])
-    return near & (share >= needed)
+    near = np.bitwise_count(fold[x] ^ fold[y]) <= both * np.float32((1 - similarity) / (1 + similarity) + 1e-6)
+    few = np.flatnonzero(near)
+    x, y, both = x[few], y[few], both[few]
+    flips = sum(np.bitwise_count((rows[b][x] ^ rows[b][y]).view(np.uint64)).astype(int) for b in BITS)
+    flips = np.where((size[x] > SHORT) & (size[y] > SHORT), flips, np.bitwise_count(fold[x] ^ fold[y]))
+    near[few] = (flips <= _differences(both, similarity)) & (np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y]) - 1e-6)
+    return near
+
+
+def _common(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Words to join on that two similar lines of these sizes have in common, at least."""
+    needed = np.ceil((x + y) * (similarity / (1 + similarity)) - 1e-6)
+    spare = lambda size: size - np.ceil(similarity * size - 1e-9) + 1 - (size - needed)
+    return np.maximum(np.minimum(spare(x), spare(y)), 1).astype(np.int32)
 
 
 def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> DataFrame:
-    """(a, b, alone): lines ``a`` that may match an earlier line ``b`` under a common word.
+    """(a, b, alone, enough): lines ``a`` that may match an earlier line ``b``.
 
     A line that may match the earliest one under a word is given that one only, with ``alone``
     set, unless ``all_earlier``.  Then only postings with ``asks`` look for earlier lines.
+    ``enough`` tells whether the two came together under as many words as similar lines do.
     """
-    names = ("word", "nth", "at", "size", *BITS, "asks")
+    names = ("word", "nth", "size", *BITS, "asks")
 
     def compare(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         word = rows["word"]
+        rows["fold"] = np.bitwise_xor.reduce([rows[b] for b in BITS]).view(np.uint64)
         here = np.arange(len(word))
         first = np.maximum.accumulate(np.where(np.diff(word, prepend=word[0] - 1) != 0, here, 0))
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), False)]
@@ -151,7 +165,8 @@ def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> Da
         a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         alone = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows["nth"][a]), pa.array(rows["nth"][b]), pa.array(alone)], ["a", "b", "alone"])
+            [pa.array(rows["nth"][a]), pa.array(rows["nth"][b]), pa.array(alone),
+             pa.array(_common(rows["size"][a], rows["size"][b], similarity))], ["a", "b", "alone", "common"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -169,7 +184,9 @@ def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> Da
             yield compare(rows)
 
     return (postings.select(*names).repartition("word").sortWithinPartitions("word", "nth")
-            .mapInArrow(scan, "a long, b long, alone boolean").groupBy("a", "b").agg(F.max("alone").alias("alone")))
+            .mapInArrow(scan, "a long, b long, alone boolean, common int").groupBy("a", "b")
+            .agg(F.max("alone").alias("alone"), (F.count(F.lit(1)) >= F.max("common")).alias("enough"),
+                 F.count(F.lit(1)).alias("met")))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -189,15 +206,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = (lines.groupBy("copy").agg(F.min(F.struct(spot.alias("spot"), "size", *BITS, "words")).alias("s"))
             .select("copy", "s.*").orderBy("spot").withColumn("nth", F.monotonically_increasing_id()).checkpoint())
 
-    postings = sets.select("nth", "size", *BITS, F.posexplode("words").alias("at", "word"))
+    postings = sets.select("nth", "size", *BITS, F.explode("words").alias("word"))
     pairs = _candidates(postings.withColumn("asks", F.lit(True)), similarity, all_earlier=False).checkpoint()
-    matched = _matching(texts, sets, pairs, frequencies, similarity)
-    # Lines that resembled the earliest one under a word, but match neither it nor any other so far.
+    # Under its other words a line may have been given other ones, so a pair met twice is worth a look.
+    matched = _matching(texts, sets, pairs.where("enough or (alone and met > 1)"), frequencies, similarity)
+    # Lines that resembled the earliest one under a word, but match no line so far, meet all earlier ones.
     open_ = pairs.where("alone").select(F.col("a").alias("nth")).distinct().join(matched, "nth", "left_anti").checkpoint()
     asked = postings.join(open_.withColumn("asks", F.lit(True)), "nth", "left").withColumn("asks", F.col("asks").isNotNull())
     words = asked.where("asks").select("word").distinct()
     rest = _candidates(among(asked, words, "word"), similarity, all_earlier=True)
-    matched = matched.union(_matching(texts, sets, rest, frequencies, similarity))
+    matched = matched.union(_matching(texts, sets, rest.where("enough"), frequencies, similarity))
 
     firsts = (sets.select("copy", "spot", "nth").join(matched.withColumn("matched", F.lit(True)), "nth", "left")
               .drop("nth"))
