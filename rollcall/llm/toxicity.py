@@ -87,19 +87,22 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean texts with each feature; null stands for all distinct words of all texts."""
     for batch in batches:
-        words, stems, rows = _features(batch["text"])
-        row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-        toxic = np.asarray(batch["toxic"].to_pylist(), bool)
-        once = [np.unique(mix(own ^ mix(row.astype(np.uint64))), return_index=True)[1] for own in (words, stems)]
-        found, place = np.unique(np.concatenate([words[once[0]], stems[once[1]]]), return_inverse=True)
-        marked = toxic[row[np.concatenate(once)]]
-        bad = np.bincount(place, marked, len(found)).astype(np.int64)
-        good = np.bincount(place, minlength=len(found)) - bad
-        of_words = marked[:len(once[0])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*found.view(np.int64).tolist(), None]),
-             pa.array(np.append(bad, of_words.sum())), pa.array(np.append(good, (~of_words).sum()))],
-            ["feature", "bad", "good"])
+        labels, begin = np.asarray(batch["toxic"].to_pylist(), bool), 0
+        for part in slices(batch["text"]):
+            words, stems, rows = _features(part)
+            toxic = labels[begin:begin + len(part)]
+            begin += len(part)
+            row = np.repeat(np.arange(len(part)), np.diff(rows))
+            once = [np.unique(mix(own ^ mix(row.astype(np.uint64))), return_index=True)[1] for own in (words, stems)]
+            found, place = np.unique(np.concatenate([words[once[0]], stems[once[1]]]), return_inverse=True)
+            marked = toxic[row[np.concatenate(once)]]
+            bad = np.bincount(place, marked, len(found)).astype(np.int64)
+            good = np.bincount(place, minlength=len(found)) - bad
+            of_words = marked[:len(once[0])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(found.view(np.int64), 0), mask=np.arange(len(found) + 1) == len(found)),
+                 pa.array(np.append(bad, of_words.sum())), pa.array(np.append(good, (~of_words).sum()))],
+                ["feature", "bad", "good"])
 
 
 def fit(sample: DataFrame) -> Model:
