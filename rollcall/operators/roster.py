@@ -1,8 +1,7 @@
 """Who is reported and who receives the message.
 
 All functions take and return DataFrames of trimmed tables (see
-``rollcall.sources.tables``).  Joins to the small dimension tables go through
-``bounded`` so they are broadcast only after their size has been checked.
+``rollcall.sources.tables``).
 """
 
 from __future__ import annotations
