@@ -14,6 +14,7 @@ then compared with all earlier ones.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ from rollcall.sources.tables import shared_dir
 SIMILARITY = 0.8
 # Words are counted in this many bins by hash; the counts only order words, so sharing a bin is harmless.
 BINS = 1 << 16
-# A line's bitmap has one bit for every word's parity in 64 places, and four times as many in long lines.
-BITS = ("bits0", "bits1", "bits2", "bits3")
-SHORT = 48
+# A line's bitmap has one bit for every word's parity in 64 places, and twice as many in long lines.
+BITS = ("bits0", "bits1")
+SHORT = 72
 # Postings compared at a time; those of one word always are.
 _TOGETHER = 1 << 18
 
@@ -92,7 +93,7 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
             if not len(size):
                 continue
             bit = np.uint64(1) << (words & np.uint64(63))
-            quarter = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(3), np.uint64(0))
+            half = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(1), np.uint64(0))
             first = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             within = np.arange(len(words)) - np.repeat(rows[:-1], size)
             kept = words[within < np.repeat(first, size)]
@@ -100,8 +101,8 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(place.astype(np.int32)), signed(np.add.reduceat(mix(words), rows[:-1])),
                  pa.array(size.astype(np.int32)),
-                 *(signed(np.bitwise_xor.reduceat(np.where(quarter == q, bit, np.uint64(0)), rows[:-1]))
-                   for q in range(len(BITS))),
+                 *(signed(np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), rows[:-1]))
+                   for h in range(len(BITS))),
                  lists(kept.view(np.int64), np.append(0, np.cumsum(first)))], fields))
         kind = pa.struct([*zip(fields, (pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * len(BITS),
                                         pa.list_(pa.int64())))])
@@ -189,6 +190,26 @@ def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> Da
                  F.count(F.lit(1)).alias("met")))
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table of their own in the shared folder, where words take little room."""
+    path = shared_dir(rows.sparkSession, f"lines-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _marked(sets: DataFrame, lines: DataFrame, mark: str) -> DataFrame:
+    """``sets`` with the column ``mark``: whether the row's ``nth`` is among the distinct ones of ``lines``."""
+    few = lines.limit(SENT_IDS + 1).count() <= SENT_IDS
+    found = lines.select("nth", F.lit(True).alias(mark))
+    return (sets.join(F.broadcast(found) if few else found, "nth", "left")
+            .withColumn(mark, F.col(mark).isNotNull()))
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row for each word to join on."""
+    return sets.select("nth", "size", *BITS, "asks", F.explode("words").alias("word"))
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """(id, version, line): the lines, counted from 0, that match an earlier one.
@@ -201,26 +222,26 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     frequencies = word_frequencies(texts)
-    lines = texts.select("id", "version", F.inline(line_sets(F.col("text"), frequencies, similarity)))
+    lines = _kept(texts.select("id", "version", F.inline(line_sets(F.col("text"), frequencies, similarity))))
     spot = F.struct("id", "version", "line")
-    sets = (lines.groupBy("copy").agg(F.min(F.struct(spot.alias("spot"), "size", *BITS, "words")).alias("s"))
-            .select("copy", "s.*").orderBy("spot").withColumn("nth", F.monotonically_increasing_id()).checkpoint())
+    sets = _kept(lines.groupBy("copy")
+                 .agg(F.min(F.struct(spot.alias("spot"), "size", *BITS, "words")).alias("s"),
+                      F.count(F.lit(1)).alias("copies"))
+                 .select("copy", "copies", "s.*").orderBy("spot").withColumn("nth", F.monotonically_increasing_id()))
 
-    postings = sets.select("nth", "size", *BITS, F.explode("words").alias("word"))
-    pairs = _candidates(postings.withColumn("asks", F.lit(True)), similarity, all_earlier=False).checkpoint()
+    pairs = _candidates(_postings(sets.withColumn("asks", F.lit(True))), similarity, all_earlier=False).checkpoint()
     # Under its other words a line may have been given other ones, so a pair met twice is worth a look.
     matched = _matching(texts, sets, pairs.where("enough or (alone and met > 1)"), frequencies, similarity)
     # Lines that resembled the earliest one under a word, but match no line so far, meet all earlier ones.
     open_ = pairs.where("alone").select(F.col("a").alias("nth")).distinct().join(matched, "nth", "left_anti").checkpoint()
-    asked = postings.join(open_.withColumn("asks", F.lit(True)), "nth", "left").withColumn("asks", F.col("asks").isNotNull())
-    words = asked.where("asks").select("word").distinct()
-    rest = _candidates(among(asked, words, "word"), similarity, all_earlier=True)
-    matched = matched.union(_matching(texts, sets, rest.where("enough"), frequencies, similarity))
+    asked = _marked(sets, open_, "asks")
+    words = _postings(asked.where("asks")).select("word").distinct()
+    rest = _candidates(among(_postings(asked), words, "word"), similarity, all_earlier=True)
+    matched = matched.union(_matching(texts, sets, rest.where("enough"), frequencies, similarity)).distinct()
 
-    firsts = (sets.select("copy", "spot", "nth").join(matched.withColumn("matched", F.lit(True)), "nth", "left")
-              .drop("nth"))
-    return (lines.select("copy", "id", "version", "line").join(firsts, "copy")
-            .where(F.col("matched").isNotNull() | (F.col("spot") != spot)).select("id", "version", "line"))
+    gone = _marked(sets.select("copy", "copies", "spot", "nth"), matched, "matched").where("matched or copies > 1")
+    return (lines.select("copy", "id", "version", "line").join(gone.select("copy", "spot", "matched"), "copy")
+            .where(F.col("matched") | (F.col("spot") != spot)).select("id", "version", "line"))
 
 
 def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies: np.ndarray,
@@ -228,7 +249,7 @@ def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies:
     """(nth): the lines ``a`` of pairs (a, b) whose full word sets are similar enough."""
     pairs = pairs.select("a", "b").checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("nth")).distinct()
-    spots = sets.select("nth", "copy", "spot.version").join(ends, "nth").checkpoint()
+    spots = among(sets.select("nth", "copy", "spot.version"), ends, "nth").checkpoint()
     whole = (among(texts, spots.select("version").distinct(), "version").dropDuplicates(["version"])
              .select("version", F.inline(line_sets(F.col("text"), frequencies, similarity, whole=True)))
              .join(spots, ["version", "copy"]).dropDuplicates(["nth"]).select("nth", "words").checkpoint())

@@ -32,7 +32,7 @@ def texts():
     rng = random.Random(5)
     out = [None, "", " \n\t ", "...", "é", "one two", "one two", _made_up(rng, 30_000), "x" * 70_000]
     for _ in range(25):
-        own = [_made_up(rng, rng.randrange(1, 60)) for _ in range(rng.randrange(1, 6))]
+        own = [_made_up(rng, rng.randrange(1, 120)) for _ in range(rng.randrange(1, 6))]
         out.append("\n".join(own))
         for _ in range(rng.randrange(4)):
             words = "\n".join(own).split(" ")
