@@ -75,3 +75,17 @@ def household_recipients(households: DataFrame, reported_ids: DataFrame,
     return (addresses.join(households.select("id", "household_id"), "id")
             .groupBy("household_id", "email")
             .agg(F.array_sort(F.collect_set("id")).alias("student_ids")))
+
+
+def recipients_by_language(recipients: DataFrame, choices: DataFrame, templates: DataFrame) -> DataFrame:
+    """(household_id, template_key, lang, email, student_ids): recipient lists split by message template.
+
+    ``choices`` gives the template_key of each reported id; siblings with one template share a row.
+    """
+    chosen = choices.select("id", "template_key").distinct()
+    languages = templates.select("template_key", "lang").distinct()
+    return (recipients.select("household_id", "email", F.explode("student_ids").alias("id")).join(chosen, "id")
+            .groupBy("household_id", "template_key", "email")
+            .agg(F.array_sort(F.collect_set("id")).alias("student_ids"))
+            .join(languages, "template_key", "left")
+            .select("household_id", "template_key", "lang", "email", "student_ids"))

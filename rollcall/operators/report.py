@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.comparison import absence_band, median_bar_width, student_bar_width
 from rollcall.functions.marks import PERIOD_COLUMNS, code_label, is_mark, mark_color
+from rollcall.settings import RECENT_DAY_COUNT
 
 LEADING_COLUMNS = ("sc", "id", "ln", "fn", "cl", "num_all_day_abs", "num_days_avg_miss",
                    "stumiss_width", "avgmiss_width", "abs_graph_bg", "codes_used")
 
-SLOTS = (1, 2, 3, 4, 5)
+SLOTS = tuple(range(1, RECENT_DAY_COUNT + 1))
 PERIODS = (1, 2, 3, 4, 5, 6)
 
 
@@ -148,14 +149,14 @@ def codes_legend(ids: DataFrame, cells: DataFrame) -> DataFrame:
             .select("id", F.coalesce("codes_used", F.lit("")).alias("codes_used")))
 
 
-def grid_row(cells: DataFrame) -> DataFrame:
+def grid_row(cells: DataFrame, slots=SLOTS) -> DataFrame:
     """Pivot the cells into one row per id: labels, bare period codes, colours, legend.
 
-    The 70 cell aggregates are written as SQL expressions, which Spark parses
+    The cell aggregates are written as SQL expressions, which Spark parses
     once, instead of being assembled call by call.
     """
     aggs = []
-    for n in SLOTS:
+    for n in slots:
         at = f"slot = {n} AND k = "
         aggs.append(F.expr(f"max(CASE WHEN {at}0 THEN label END)").alias(f"d{n}_aL"))
         aggs.append(F.expr(f"max(CASE WHEN {at}0 THEN color END)").alias(f"d{n}_aL_bg"))
@@ -166,28 +167,28 @@ def grid_row(cells: DataFrame) -> DataFrame:
     return cells.groupBy("id").agg(*aggs)
 
 
-def weekly_report(comparison: DataFrame, cells: DataFrame, slots: DataFrame) -> DataFrame:
-    """Join each comparison row to its student's grid and order the report.
+def report_rows(comparison: DataFrame, cells: DataFrame, slots: DataFrame,
+                days: int = RECENT_DAY_COUNT) -> DataFrame:
+    """Each comparison row with its student's grid of ``days`` days, and the columns that order the report.
 
-    Rows are ordered by class absences, then id, school and student number.
-    Day labels enter as one scalar subquery over the (at most five) slots.
+    Day labels enter as one scalar subquery over the slots.
     """
+    numbers = range(1, days + 1)
     labels = slots.agg(F.struct(*[
-        F.max(F.when(F.col("slot") == n, F.col("label"))).alias(f"d{n}") for n in SLOTS
+        F.max(F.when(F.col("slot") == n, F.col("label"))).alias(f"d{n}") for n in numbers
     ])).scalar()
-    grid = grid_row(cells)
+    grid = grid_row(cells, numbers)
     joined = comparison.join(grid, "id", "left")
-    out = []
-    for c in REPORT_COLUMNS:
-        if c.endswith("_date"):
-            out.append(F.coalesce(labels[c[:2]], F.lit("")).alias(c))
-        elif c.startswith("d") and c[1].isdigit() or c == "codes_used":
-            out.append(F.coalesce(F.col(c), F.lit("")).alias(c))
-        else:
-            out.append(F.col(c))
-    return (joined.select(*out, "num_class_abs", "sn")
-            .orderBy("num_class_abs", "id", "sc", "sn")
-            .drop("num_class_abs", "sn"))
+    out = [F.col(c) for c in LEADING_COLUMNS if c != "codes_used"]
+    for c in ["codes_used", *grid_columns(numbers)]:
+        value = labels[c.removesuffix("_date")] if c.endswith("_date") else F.col(c)
+        out.append(F.coalesce(value, F.lit("")).alias(c))
+    return joined.select(*out, "num_class_abs", "sn")
+
+
+def in_report_order(rows: DataFrame) -> DataFrame:
+    """The report: rows by class absences, then id, school and student number."""
+    return rows.orderBy("num_class_abs", "id", "sc", "sn").drop("num_class_abs", "sn")
 
 
 def percentile_rank(counts: DataFrame) -> DataFrame:

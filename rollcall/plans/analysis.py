@@ -10,6 +10,7 @@ stored table's current rows.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from rollcall.operators import enrollment as enr_ops
 from rollcall.operators import forecasting as fc_ops
 from rollcall.operators import households as hh_ops
 from rollcall.operators import report as rep_ops
+from rollcall.operators import research
 from rollcall.operators import roster as ros_ops
 from rollcall.operators import sketches as sk_ops
 from rollcall.operators import trends as tr_ops
 from rollcall.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, REPORTABLE_SCHOOLS
 from rollcall.sources import load_audit as load_ops
 from rollcall.sources.sinks import store_for
-from rollcall.sources.tables import Tables
+from rollcall.sources.tables import Tables, shared_dir
 
 S = DEFAULT_SETTINGS
 
@@ -126,7 +128,8 @@ def cohort_median_by_school(spark: SparkSession, tables_dir: str, run_date=DEFAU
 
 def absence_percentile_rank(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Each student's percentile rank of all-day absences within the school."""
-    return rep_ops.percentile_rank(_all_counts(Tables(spark, tables_dir), run_date))
+    shared_dir(spark)
+    return rep_ops.percentile_rank(_all_counts(Tables(spark, tables_dir), run_date).checkpoint())
 
 
 def threshold_crossings(spark: SparkSession, tables_dir: str,
@@ -140,10 +143,11 @@ def band_changes(spark: SparkSession, tables_dir: str, before=_dt.date(2024, 2,
                  after=DEFAULT_RUN_DATE, schools=(16,)) -> DataFrame:
     """Students whose colour band changed between two weekly runs."""
     t = Tables(spark, tables_dir)
+    shared_dir(spark)
 
     def bands(run_date):
         counts = abs_ops.absence_counts(t.students, t.enrollments, t.calendar, t.attendance,
-                                        t.absence_codes, run_date, schools, S)
+                                        t.absence_codes, run_date, schools, S).checkpoint()
         return rep_ops.absence_comparison(counts)
 
     return rep_ops.band_changes(bands(before), bands(after))
@@ -230,6 +234,26 @@ def household_recipients(spark: SparkSession, tables_dir: str, run_date=DEFAULT_
     return hh_ops.household_recipients(households, reported, recipients)
 
 
+def household_recipients_by_language(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Recipient lists per household and message template, for one message per family and language."""
+    from rollcall.plans import weekly
+
+    return hh_ops.recipients_by_language(household_recipients(spark, tables_dir, run_date),
+                                         weekly.template_choice(spark, tables_dir, run_date),
+                                         Tables(spark, tables_dir).mail_templates)
+
+
+def research_extract(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, smallest: int = 10,
+                     secret: str | None = None) -> DataFrame:
+    """Weekly attendance per student for outside researchers, without ids and small groups.
+
+    Runs with one ``secret`` give a student the same key; without one, keys hold for this run only.
+    """
+    shared_dir(spark)
+    return research.masked_extract(absence_trend_weekly(spark, tables_dir, run_date), Tables(spark, tables_dir).students,
+                                   secret or secrets.token_hex(32), smallest)
+
+
 def approx_cohort_median(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median of all-day absences over all reportable schools."""
     return sk_ops.approx_cohort_median(_all_counts(Tables(spark, tables_dir), run_date))

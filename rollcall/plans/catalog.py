@@ -41,6 +41,8 @@ QUERIES = {
     "template_choice": weekly.template_choice,
     "recipients_by_language": weekly.recipients_by_language,
     "render_messages": weekly.render_messages,
+    "weekly_outputs": weekly.weekly_outputs,
+    "mail_outbox": weekly.mail_outbox,
     "attendance_current": analysis.attendance_current,
     "contacts_current": analysis.contacts_current,
     "chronic_absence_rate": analysis.chronic_absence_rate,
@@ -69,6 +71,8 @@ QUERIES = {
     "bad_email_audit": analysis.bad_email_audit,
     "household_groups": analysis.household_groups,
     "household_recipients": analysis.household_recipients,
+    "household_recipients_by_language": analysis.household_recipients_by_language,
+    "research_extract": analysis.research_extract,
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
     "approx_absence_quantiles": analysis.approx_absence_quantiles,

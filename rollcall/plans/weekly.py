@@ -8,6 +8,8 @@ caller decides whether to write, show or count the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from rollcall.operators import messages as msg_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.settings import DEFAULT_COHORT, DEFAULT_RUN_DATE, DEFAULT_SETTINGS, as_date
-from rollcall.sources.sinks import store_for, write_run_table
+from rollcall.sources.sinks import (preview_sink, read_report_csv, report_csv_sink, snapshot_sink, store_for,
+                                    write_run_table)
 from rollcall.sources.tables import Tables, shared_dir
 
 S = DEFAULT_SETTINGS
@@ -185,8 +188,8 @@ def route(run_date, schools=None):
     return (tuple(schools) if schools is not None else routed), layout
 
 
-def weekly_report_for(t: Tables, run_date=DEFAULT_RUN_DATE, schools=None) -> DataFrame:
-    """The report over the tables of ``t``.
+def _counts_and_rows(t: Tables, run_date, schools=None) -> tuple[DataFrame, DataFrame]:
+    """The counts of a run and its report rows.
 
     The counts feed both the cohort median and the report rows, so they are
     checkpointed once (in the shared checkpoint folder) instead of being
@@ -197,7 +200,36 @@ def weekly_report_for(t: Tables, run_date=DEFAULT_RUN_DATE, schools=None) -> Dat
     counts = abs_ops.absence_counts(*_counts_inputs(t), run_date, schools, S).checkpoint(eager=True)
     comparison = rep_ops.absence_comparison(counts)
     cells, slots = _grid_cells(t, run_date, schools)
-    return rep_ops.weekly_report(comparison, cells, slots)
+    return counts, rep_ops.report_rows(comparison, cells, slots, S.recent_day_count)
+
+
+def weekly_report_for(t: Tables, run_date=DEFAULT_RUN_DATE, schools=None) -> DataFrame:
+    """The report over the tables of ``t``."""
+    return rep_ops.in_report_order(_counts_and_rows(t, run_date, schools)[1])
+
+
+def weekly_outputs(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+                   folder: str | None = None) -> DataFrame:
+    """Save the run's counts, report, report as CSV and five-row preview, and sum up what reads back.
+
+    (output_name, rows_written, students, absences), one row per output, also for a run without
+    students.  Each output replaces that of an earlier run of the date.  They lie in ``folder``, or
+    else beside the other kept tables.
+    """
+    counts, rows = _counts_and_rows(Tables(spark, tables_dir), run_date)
+    report = rep_ops.in_report_order(rows.checkpoint())
+    folder = folder or store_for(spark, tables_dir, "weekly_outputs")
+    csv = {name: f"{folder}/{name}/run_date={as_date(run_date)}" for name in ("report_csv", "preview_csv")}
+    report_csv_sink(report, csv["report_csv"])
+    preview_sink(report, csv["preview_csv"])
+    saved = {"counts": snapshot_sink(counts, f"{folder}/counts", run_date),
+             "report": snapshot_sink(report, f"{folder}/report", run_date),
+             **{name: read_report_csv(spark, path, report.schema) for name, path in csv.items()}}
+    sums = [df.agg(F.count(F.lit(1)).alias("rows_written"), F.countDistinct("id").alias("students"),
+                   F.coalesce(F.sum("num_all_day_abs"), F.lit(0)).alias("absences"))
+            .select(F.lit(name).alias("output_name"), "rows_written", "students", "absences")
+            for name, df in saved.items()]
+    return reduce(DataFrame.unionByName, sums)
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -236,3 +268,14 @@ def render_messages(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_D
     """
     messages = messages_for(Tables(spark, tables_dir), run_date, caller_values)
     return write_run_table(messages, store_for(spark, tables_dir, "messages"), run_date)
+
+
+def mail_outbox(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE,
+                caller_values: dict | None = None) -> DataFrame:
+    """The queue a mailer sends from: each message of the run with each address it goes to.
+
+    Written as the run date's partition of the outbox (replacing an earlier run of that date).
+    """
+    messages = messages_for(Tables(spark, tables_dir), run_date, caller_values)
+    recipients = student_contacts(spark, tables_dir, run_date, route(run_date)[0])
+    return write_run_table(msg_ops.outbox(messages, recipients), store_for(spark, tables_dir, "outbox"), run_date)

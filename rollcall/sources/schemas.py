@@ -87,7 +87,6 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "mail_templates": ("template_key",),
 }
 
-# Tables whose size does not grow with the number of students; they are safe
-# to broadcast once their row count has been checked (see ``bounded``).
+# Tables whose size does not grow with the number of students.
 DIMENSION_TABLES = ("calendar", "absence_codes", "code_map", "code_values", "schools",
                     "staff", "mail_templates")

@@ -142,3 +142,16 @@ def test_forecast_is_same_weekday_mean(spark):
         assert row["basis_days"] == len(same)
         assert row["forecast_absent"] == pytest.approx(statistics.mean(daily[(row["sc"], d)] for d in same))
         assert run < row["dt"] <= run + dt.timedelta(days=21)
+
+
+def test_forecast_beats_last_weeks_count(spark):
+    from rollcall.operators.forecasting import absence_volume_forecast
+
+    daily = analysis.school_daily_attendance_rate(spark, MID, "2024-03-08").cache()
+    calendar = analysis.Tables(spark, MID).calendar
+    error = {}
+    for weeks in (1, 4):
+        runs = [absence_volume_forecast(daily, calendar, run, history_weeks=weeks).join(daily, ["sc", "dt"])
+                for run in ("2023-10-31", "2023-12-05", "2024-01-30")]
+        error[weeks] = sum(df.agg(F.sum(F.abs(F.col("forecast_absent") - F.col("absent")))).first()[0] for df in runs)
+    assert error[4] < error[1]
