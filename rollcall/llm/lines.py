@@ -63,7 +63,8 @@ def _line_words(part: pa.Array, rarity: np.ndarray):
     hashes, _, rows = word_hashes(data, cuts)
     words = (rarity[hashes & np.uint64(BINS - 1)] << np.uint64(48)) | (hashes >> np.uint64(16))
     line = np.repeat(np.arange(len(text)), np.diff(rows))
-    order = np.lexsort((words, line))
+    order = np.argsort(words)
+    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(text))), kind="stable")]
     words, line = words[order], line[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -72,14 +73,17 @@ def _line_words(part: pa.Array, rarity: np.ndarray):
     return text[line[first]], place[line[first]], words, np.append(first, len(words))
 
 
-def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILARITY,
-              whole: bool = False) -> Column:
+def _rarity(frequencies: np.ndarray) -> np.ndarray:
+    """The place of each bin in order of frequency, which fills a word's highest 16 bits."""
+    return np.argsort(np.argsort(frequencies, kind="stable")).astype(np.uint64)
+
+
+def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILARITY) -> Column:
     """Every line that has words: place, hash of its word set, size, bitmap, and the words to join on.
 
-    ``words`` are the rarest ones, of which similar lines share at least one; all of them if ``whole``.
+    ``words`` are the rarest ones, of which similar lines share at least one.
     """
-    # The place of a word's bin in order of frequency fills the word's highest 16 bits.
-    rarity = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.uint64)
+    rarity = _rarity(frequencies)
     fields = ("line", "copy", "size", *BITS, "words")
 
     @F.arrow_udf("array<struct<line: int, copy: long, size: int, "
@@ -94,7 +98,7 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
                 continue
             bit = np.uint64(1) << (words & np.uint64(63))
             half = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(1), np.uint64(0))
-            first = size if whole else size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+            first = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
             within = np.arange(len(words)) - np.repeat(rows[:-1], size)
             kept = words[within < np.repeat(first, size)]
             signed = lambda x: pa.array(x.view(np.int64))
@@ -112,6 +116,26 @@ def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILAR
     return sets(text)
 
 
+def words_of_lines(text: Column, places: Column, frequencies: np.ndarray) -> Column:
+    """All distinct words of each of the text's lines at ``places``, every one of which has words."""
+    rarity = _rarity(frequencies)
+
+    @F.arrow_udf("array<array<long>>")
+    def words(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        chosen, counts = [], [0]
+        for t, places in zip(texts, wanted):
+            own = t.as_py().split("\n")
+            chosen += [own[i] for i in places.as_py()]
+            counts.append(len(chosen))
+        found = [pa.array([], pa.list_(pa.int64()))]
+        for part in slices(pa.array(chosen, pa.string())):
+            _, _, words, rows = _line_words(part, rarity)
+            found.append(lists(words.view(np.int64), rows))
+        return lists(pa.concat_arrays(found), np.array(counts))
+
+    return words(text, places)
+
+
 def _differences(size: np.ndarray, similarity: float) -> np.ndarray:
     """How many words of two similar lines may be in one only, from the sum of their sizes."""
     return size - 2 * np.ceil(size * (similarity / (1 + similarity)) - 1e-6)
@@ -138,31 +162,48 @@ def _common(x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
     return np.maximum(np.minimum(spare(x), spare(y)), 1).astype(np.int32)
 
 
-def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> DataFrame:
-    """(a, b, alone, enough): lines ``a`` that may match an earlier line ``b``.
+def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
+    """(a, b, alone, enough, met): lines ``a`` that may match an earlier line ``b``.
 
-    A line that may match the earliest one under a word is given that one only, with ``alone``
-    set, unless ``all_earlier``.  Then only postings with ``asks`` look for earlier lines.
-    ``enough`` tells whether the two came together under as many words as similar lines do.
+    A line that may match the earliest one under a word is given that one only, with ``alone`` set.
+    ``met`` counts the words under which the two came together, and ``enough`` tells whether these
+    are as many as similar lines have.
     """
-    names = ("word", "nth", "size", *BITS, "asks")
+    names = ("word", "nth", "size", *BITS)
 
     def compare(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        word = rows["word"]
+        word, nth, size = rows["word"], rows["nth"], rows["size"]
         rows["fold"] = np.bitwise_xor.reduce([rows[b] for b in BITS]).view(np.uint64)
+        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(word))))
         here = np.arange(len(word))
-        first = np.maximum.accumulate(np.where(np.diff(word, prepend=word[0] - 1) != 0, here, 0))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), False)]
-        later = here[(here > first) & rows["asks"]]
-        if not all_earlier:
-            settled = _may_match(later, first[later], rows, similarity)
-            found.append((later[settled], first[later[settled]], True))
-            later = later[~settled]
-        back = 1
-        while len(later := later[later - back >= first[later]]):
-            may = _may_match(later, later - back, rows, similarity)
-            found.append((later[may], later[may] - back, False))
-            back += 1
+        earliest = here[nth == np.minimum.reduceat(nth, starts)[group]][group]
+        later = here[here != earliest]
+        settled = _may_match(later, earliest[later], rows, similarity)
+        found = [(later[settled], earliest[later[settled]], True)]
+        # The others meet each other once, and those given the earliest line where these come before them.
+        # Postings of a word are in order of size, so those of a fitting size are next to each other.
+        place = (group << 32) + size
+        given, rest = later[settled], later[~settled]
+        smallest = (group[rest] << 32) + np.ceil(similarity * size[rest] - 1e-9).astype(np.int64)
+        largest = (group[rest] << 32) + np.floor(size[rest] / similarity + 1e-9).astype(np.int64)
+        for others, until in ((rest, np.arange(len(rest))),
+                              (given, np.searchsorted(place[given], largest, "right"))):
+            at = np.searchsorted(place[others], smallest)
+            asking = rest
+            while len(asking):
+                left = at < until
+                asking, at, until = asking[left], at[left], until[left]
+                x, y = asking, others[at]
+                may = _may_match(x, y, rows, similarity)
+                x, y = x[may], y[may]
+                before = nth[y] < nth[x]
+                if others is rest:
+                    x, y = np.where(before, x, y), np.where(before, y, x)
+                else:
+                    x, y = x[before], y[before]
+                found.append((x, y, False))
+                at = at + 1
         a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         alone = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
         return pa.RecordBatch.from_arrays(
@@ -184,12 +225,34 @@ def _candidates(postings: DataFrame, similarity: float, all_earlier: bool) -> Da
         if waiting and len((rows := {n: np.concatenate([w[n] for w in waiting]) for n in names})["word"]):
             yield compare(rows)
 
-    return (postings.select(*names).repartition("word").sortWithinPartitions("word", "nth")
+    return (postings.select(*names).repartition("word").sortWithinPartitions("word", "size")
             .mapInArrow(scan, "a long, b long, alone boolean, common int").groupBy("a", "b")
             .agg(F.max("alone").alias("alone"), (F.count(F.lit(1)) >= F.max("common")).alias("enough"),
                  F.count(F.lit(1)).alias("met")))
 
 
+def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): each line ``a`` of ``open_`` with every earlier line ``b`` that may match it.
+
+    The words of open lines go to where the other lines are, as long as they are few.
+    """
+    asking = _postings(among(sets, open_, "nth")).toDF("a", "a_size", *(f"a_{b}" for b in BITS), "word").checkpoint()
+    few = asking.count() <= SENT_IDS // 4
+    least = similarity / (1 + similarity)
+    flips = [F.col(b).bitwiseXOR(F.col(f"a_{b}")) for b in BITS]
+    apart = F.when((F.col("size") > SHORT) & (F.col("a_size") > SHORT), F.bit_count(flips[0]) + F.bit_count(flips[1])
+                   ).otherwise(F.bit_count(flips[0].bitwiseXOR(flips[1])))
+    shared = F.ceil((F.col("size") + F.col("a_size")) * least - 1e-6)
+    longer, shorter = F.greatest("size", "a_size"), F.least("size", "a_size")
+    # Of two similar lines' words to join on, the longer line's bound is the tighter one.
+    common = F.greatest(shared - F.ceil(similarity * longer - 1e-9) + 1, F.lit(1))
+    return (_postings(sets).join(F.broadcast(asking) if few else asking, "word")
+            .where((F.col("nth") < F.col("a")) & (shorter >= similarity * longer - 1e-9)
+                   & (apart <= F.col("size") + F.col("a_size") - 2 * shared))
+            .groupBy("a", F.col("nth").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.max(common).alias("common"))
+            .where("met >= common").select("a", "b"))
+
+
 def _kept(rows: DataFrame) -> DataFrame:
     """``rows`` written as a table of their own in the shared folder, where words take little room."""
     path = shared_dir(rows.sparkSession, f"lines-{uuid.uuid4().hex}")
@@ -207,7 +270,7 @@ def _marked(sets: DataFrame, lines: DataFrame, mark: str) -> DataFrame:
 
 def _postings(sets: DataFrame) -> DataFrame:
     """One row for each word to join on."""
-    return sets.select("nth", "size", *BITS, "asks", F.explode("words").alias("word"))
+    return sets.select("nth", "size", *BITS, F.explode("words").alias("word"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -229,15 +292,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       F.count(F.lit(1)).alias("copies"))
                  .select("copy", "copies", "s.*").orderBy("spot").withColumn("nth", F.monotonically_increasing_id()))
 
-    pairs = _candidates(_postings(sets.withColumn("asks", F.lit(True))), similarity, all_earlier=False).checkpoint()
+    pairs = _candidates(_postings(sets), similarity).checkpoint()
     # Under its other words a line may have been given other ones, so a pair met twice is worth a look.
     matched = _matching(texts, sets, pairs.where("enough or (alone and met > 1)"), frequencies, similarity)
     # Lines that resembled the earliest one under a word, but match no line so far, meet all earlier ones.
     open_ = pairs.where("alone").select(F.col("a").alias("nth")).distinct().join(matched, "nth", "left_anti").checkpoint()
-    asked = _marked(sets, open_, "asks")
-    words = _postings(asked.where("asks")).select("word").distinct()
-    rest = _candidates(among(_postings(asked), words, "word"), similarity, all_earlier=True)
-    matched = matched.union(_matching(texts, sets, rest.where("enough"), frequencies, similarity)).distinct()
+    matched = matched.union(_matching(texts, sets, _earlier(sets, open_, similarity), frequencies, similarity)).distinct()
 
     gone = _marked(sets.select("copy", "copies", "spot", "nth"), matched, "matched").where("matched or copies > 1")
     return (lines.select("copy", "id", "version", "line").join(gone.select("copy", "spot", "matched"), "copy")
@@ -249,10 +309,14 @@ def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies:
     """(nth): the lines ``a`` of pairs (a, b) whose full word sets are similar enough."""
     pairs = pairs.select("a", "b").checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("nth")).distinct()
-    spots = among(sets.select("nth", "copy", "spot.version"), ends, "nth").checkpoint()
-    whole = (among(texts, spots.select("version").distinct(), "version").dropDuplicates(["version"])
-             .select("version", F.inline(line_sets(F.col("text"), frequencies, similarity, whole=True)))
-             .join(spots, ["version", "copy"]).dropDuplicates(["nth"]).select("nth", "words").checkpoint())
+    spots = (among(sets.select("nth", "spot"), ends, "nth")
+             .groupBy(F.col("spot.id").alias("_id"), F.col("spot.version").alias("_version"))
+             .agg(F.collect_list(F.struct("nth", "spot.line")).alias("spots"))).checkpoint()
+    few = spots.agg(F.coalesce(F.sum(F.size("spots") + 4), F.lit(0))).first()[0] <= SENT_IDS
+    whole = (texts.join(F.broadcast(spots) if few else spots,
+                        F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
+             .select("spots.nth", words_of_lines(F.col("text"), F.col("spots.line"), frequencies).alias("words"))
+             .select(F.inline(F.arrays_zip("nth", "words"))).dropDuplicates(["nth"]).checkpoint())
     return (pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
             .where(jaccard(F.col("x"), F.col("y")) >= similarity - 1e-9)
             .select(F.col("a").alias("nth")).distinct().checkpoint())
