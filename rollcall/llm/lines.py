@@ -61,7 +61,7 @@ def _line_words(part: pa.Array, rarity: np.ndarray):
     text = np.repeat(np.arange(len(part)), np.diff(np.searchsorted(breaks, bounds, "right")) + 1)
     place = np.arange(len(text)) - np.searchsorted(text, text)
     hashes, _, rows = word_hashes(data, cuts)
-    words = (rarity[hashes & np.uint64(BINS - 1)] << np.uint64(48)) | (hashes >> np.uint64(16))
+    words = (rarity.take((hashes & np.uint64(BINS - 1)).view(np.int64)) << np.uint64(48)) | (hashes >> np.uint64(16))
     line = np.repeat(np.arange(len(text)), np.diff(rows))
     order = np.argsort(words)
     order = order[np.argsort(line[order].astype(np.min_scalar_type(len(text))), kind="stable")]

@@ -58,7 +58,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, stem_bytes: int = 0
         end = begin + WINDOW
         while end < len(data) and value[data[end]]:
             end += 1
-        own = value[data[begin:end]]
+        own = value.take(data[begin:end])
         inside = own > 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
@@ -69,7 +69,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, stem_bytes: int = 0
         if len(at):
             place = np.arange(len(own), dtype=np.int32)
             place -= np.maximum.accumulate(np.where(first, place, 0))
-            own = own * powers[place & (_POWERS - 1)]
+            own *= powers.take(place & (_POWERS - 1))
             hashes.append(np.add.reduceat(own, at))
             if stem_bytes:
                 stems.append(np.add.reduceat(np.where(place < stem_bytes, own, np.uint64(0)), at))
