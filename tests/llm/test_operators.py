@@ -91,6 +91,19 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999
 
 
+def test_variants_of_one_line_match_all_pairs(spark):
+    """Made-up lines that differ from one another in a few words, so that many just miss the first one."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(40)]
+    rows = [[w if rng.random() > 0.09 else f"x{rng.integers(60)}" for w in base[:rng.integers(32, 41)]]
+            for _ in range(300)]
+    sets = [set(r) for r in rows]
+    want = {i for i, x in enumerate(sets) if any(len(x & y) >= 0.8 * len(x | y) for y in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    assert 0 < len(want) < len(rows) - 1
+    assert {r.id for r in lines.repeated_lines(docs).collect()} == want
+
+
 def test_repeated_lines_match_all_pairs(docs):
     own = docs.where("doc_id is not null").distinct()
     seen, want = [], set()
