@@ -1,10 +1,10 @@
 """License and copyright notices in texts, by ordered signature rules.
 
 A rule has a label, a priority, a keyword and a pattern.  Texts without any
-of a few telling words are passed over at once; in the others, a rule's pattern
-runs only where its keyword occurs.  Patterns see the text as lower-case words
-with one blank after each, so line breaks and punctuation don't matter.  A
-detection that lies within another of higher priority, or within a longer one
+keyword are passed over at once; in the others, a rule's pattern runs only
+where its keyword occurs.  Keywords and patterns see the text as lower-case
+words with one blank after each, so line breaks and punctuation don't matter.
+A detection that lies within another of higher priority, or within a longer one
 of equal priority, is dropped.
 """
 
@@ -22,10 +22,6 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Texts with none of these are passed over; every keyword below contains one of them.
-GATE = (r"(?i)licen[cs]|copyright|reserv|copyleft|\bcc\b|creative[^a-z0-9]+commons|public[^a-z0-9]+domain|warrant"
-        r"|permission|redistribut|propriet|confidential|spdx|lizenz|vorbehalten|gemeinfrei|droits|derechos|dominio")
-
 # label | priority | keyword | pattern over words; {v} stands for an optional "version" or "v" before a number.
 RULES = """
 agpl-3.0 | 9 | affero | (gnu )?affero general public license {v}3( 0)?( or later| only)?
@@ -105,7 +101,7 @@ psf-2.0 | 7 | python software foundation | python software foundation license( {
 php-3.01 | 7 | php license | php license( {v}3 01)?
 ruby | 6 | ruby license | ruby license
 openssl | 7 | openssl license | openssl license
-postgresql | 7 | postgresql license | postgresql licen[cs]e
+postgresql | 7 | postgresql | postgresql licen[cs]e
 curl | 7 | curl license | curl license
 ncsa | 7 | ncsa | (university of illinois )?ncsa open source license
 w3c | 7 | w3c software | w3c software( notice and)? license
@@ -177,6 +173,12 @@ def signatures() -> list[tuple[str, int, str, str]]:
     return rules
 
 
+def gate(keywords: list[str]) -> str:
+    """A pattern that finds a word at which any of the keywords begins."""
+    shortest = [k for k in set(keywords) if not any(k != other and k.startswith(other) for other in keywords)]
+    return f"(?<![^ ])(?:{'|'.join(sorted(shortest))})"
+
+
 def _blanks(text: Column) -> Column:
     return F.char_length(text) - F.char_length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -242,9 +244,9 @@ def scan(text: Column) -> Column:
         joined = F.translate(F.concat(F.array_join(F.filter(parts, lambda w: w != ""), " "), F.lit(" ")),
                              _CAPITALS, _CAPITALS.lower())
         nothing = F.struct(F.array().cast(kind).alias("phrases"), F.array().cast(kind).alias("detections"))
-        found = F.when(whole.rlike(GATE), let(joined, lambda words: F.struct(
+        found = let(joined, lambda words: F.when(words.rlike(gate([r[2] for r in base + rules])), F.struct(
             _detections(words, base).alias("phrases"),
-            _resolved(_detections(words, rules), max(r[1] for r in rules)).alias("detections")))).otherwise(nothing)
+            _resolved(_detections(words, rules), max(r[1] for r in rules)).alias("detections"))).otherwise(nothing))
         return let(found, lambda f: F.struct(
             count.cast("long").alias("n_words"),
             F.transform(f["phrases"], lambda d: F.struct(d["label"].alias("label"), d["first"].cast("long").alias("first")))

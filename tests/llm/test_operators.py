@@ -223,6 +223,30 @@ def test_license_notices(spark):
     assert not got[2].detections and not got[3].phrases
 
 
+def _example(pattern):
+    """The shortest text of a rule's pattern: optional parts left out, the first of several choices taken."""
+    for part, text in ((r"\[a-z0-9 \]\{1,80\}", "x "), (r"\[0-9\]\{2\}", "99"), (r"\[(.)[^]]*\]", r"\1"), (r"v\?2", "2"),
+                       (r" \?(?=alike)", " "), (r"\.", "u")):
+        pattern = re.sub(part, text, pattern)
+    while "(" in pattern:
+        pattern = re.sub(r"\([^()]*\)(\?|\{0,\d\})|\(([^()|]*)[^()]*\)\+?", lambda m: m[2] or "", pattern)
+    return pattern
+
+
+def test_every_license_rule_is_reached(spark):
+    rules = licenses.signatures()
+    rows = [(label, _example(pattern)) for label, _, _, pattern in rules]
+    assert all(re.fullmatch(rule[3], text) for rule, (_, text) in zip(rules, rows))
+    written = ["Released under GPL v3", "LGPL 2.1", "BSD 3-Clause", "CC0 1.0", "CeCILL v2", "Attribution-ShareAlike",
+               "Unauthorized copying of this file"]
+    rows += zip(("gpl-3.0", "lgpl-2.1", "bsd-3-clause", "cc0-1.0", "cecill", "cc-by-sa", "proprietary"), written)
+    found = (spark.createDataFrame(rows, "label string, text string").coalesce(1)
+             .select("label", "text", licenses.scan(F.col("text")).alias("s")).collect())
+    assert [(r.label, r.text) for r in found if r.label not in [d.label for d in r.s.detections]] == []
+    phrase = spark.createDataFrame([("see CC_BY",)], "text string").select(licenses.scan(F.col("text")).alias("s")).first().s
+    assert [(p.label, p.first) for p in phrase.phrases] == [("cc-by", 1)]
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     for r, text in zip(sized.collect(), docs.select("text").collect()):
