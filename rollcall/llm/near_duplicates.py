@@ -9,6 +9,7 @@ Groups of thousands of copies never meet as all pairs.  Equal texts are one node
 Each node is first compared with the smallest node of its bands, which joins most
 groups at once; after that, only nodes that share a band but lie in different
 classes are compared.  The classes are those that all candidate pairs would give.
+Links are counted last, within each class, in blocks that yield a number per text.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ HASHES = 144
 SENT_IDS = 1_000_000
 # Texts compared as one block.
 BLOCK = 64
+# Texts of a class that are counted as one block, and n-grams that are looked at together.
+COUNTED = 256
+GRAMS = 1 << 13
 
 
 def bands_and_rows(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES
@@ -184,7 +188,7 @@ def _between_classes(texts: DataFrame, apart: DataFrame, similarity: float, size
 
 
 def _classes(docs: DataFrame, key: str, text: str, similarity: float, size: int, recall: float) -> DataFrame:
-    """(id, copy, part, class_id, n_links) of every document; ``part`` is null for one without words."""
+    """(id, copy, part, class_id) of every document; ``part`` is null for one without words."""
     bands, rows = bands_and_rows(similarity, recall)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
     signed = texts.select("id", "copy", signature(F.col("text"), bands, rows, size).alias("bands")).checkpoint()
@@ -203,34 +207,96 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: float, size: int,
     links = links.union(_verified(texts, _pairs(apart, "copy", "head"), similarity, size)).checkpoint()
     links = links.union(_between_classes(texts, _apart(met, links), similarity, size)).distinct().checkpoint()
 
-    degree = (links.select(F.explode(F.array("a", "b")).alias("copy")).groupBy("copy")
-              .agg(F.count(F.lit(1)).alias("links")))
-    copies = signed.groupBy("copy").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
-    nodes = (copies.join(degree, "copy", "left")
-             .join(components(links), F.col("copy") == F.col("node"), "left")
-             .select("copy", "copies", "least", F.coalesce("links", F.lit(0)).alias("links"),
-                     F.coalesce("component", "copy").alias("part")))
+    copies = signed.groupBy("copy").agg(F.min("id").alias("least"))
+    nodes = (copies.join(components(links), F.col("copy") == F.col("node"), "left")
+             .select("copy", "least", F.coalesce("component", "copy").alias("part")))
     named = nodes.groupBy("part").agg(F.min("least").alias("class_id"))
-    classes = nodes.join(named, "part").select(
-        "copy", "part", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     own = F.size("bands") == 0
-    return (signed.join(classes, "copy")
+    return (signed.join(nodes.join(named, "part").select("copy", "part", "class_id"), "copy")
             .select("id", "copy", F.when(~own, F.col("part")).alias("part"),
-                    F.when(own, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-                    F.when(own, F.lit(0)).otherwise(F.col("n_links")).cast("long").alias("n_links")))
+                    F.when(own, F.col("id")).otherwise(F.col("class_id")).alias("class_id")))
+
+
+def _partners(docs: DataFrame, found: DataFrame, text: str, similarity: float, size: int) -> DataFrame:
+    """(copy, near): for each text of a class of several, the documents of other texts that reach ``similarity``.
+
+    A class is cut into blocks of texts, and every two blocks are compared as one row that yields a
+    count per text, so neither a row nor the number of rows grows with the pairs of texts.
+    """
+    nodes = found.where("part is not null").groupBy("part", "copy").agg(F.count(F.lit(1)).alias("copies"))
+    several = (nodes.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+               .select("part", F.ceil(F.col("n") / COUNTED).alias("blocks")))
+    member = (nodes.join(several, "part")
+              .withColumn("block", F.pmod(F.xxhash64("copy", F.lit("block")), "blocks")).checkpoint())
+    texts = docs.select(F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
+    sets = (among(texts, member.select("copy"), "copy").dropDuplicates(["copy"])
+            .select("copy", gram_set(F.col("text"), size).alias("grams")))
+    blocks = (member.join(sets, "copy").groupBy("part", "blocks", "block")
+              .agg(F.collect_list(F.struct("copy", "copies", "grams")).alias("texts")).checkpoint())
+    side = lambda others, one, other, name: blocks.select(
+        "part", F.col("block").alias(one), F.explode(others).alias(other), F.col("texts").alias(name))
+    met = (side(F.sequence("block", F.col("blocks") - 1), "i", "j", "left")
+           .join(side(F.sequence(F.lit(0).cast("long"), "block"), "j", "i", "right"), ["part", "i", "j"]))
+
+    @F.arrow_udf("array<struct<copy: long, near: long>>")
+    def count(same: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for one, x, y in zip(same.to_pylist(), left, right):
+            x, y = x.values, y.values
+            near = _near(x.field("grams"), y.field("grams"), similarity)
+            if one:
+                near &= x.field("copy").to_numpy()[:, None] != y.field("copy").to_numpy()
+            sides = [(x, near @ y.field("copies").to_numpy())]
+            if not one:
+                sides.append((y, x.field("copies").to_numpy() @ near))
+            out.append([{"copy": c, "near": n} for rows, counts in sides
+                        for c, n in zip(rows.field("copy").to_pylist(), counts.tolist()) if n])
+        return pa.array(out, pa.list_(pa.struct([("copy", pa.int64()), ("near", pa.int64())])))
+
+    return (met.select(F.inline(count(F.col("i") == F.col("j"), "left", "right")))
+            .groupBy("copy").agg(F.sum("near").alias("near")))
+
+
+def _near(x: pa.Array, y: pa.Array, similarity: float) -> np.ndarray:
+    """Whether each set of ``x`` and each of ``y`` reach ``similarity``, as a table of booleans."""
+    x_size, y_size = (g.value_lengths().to_numpy() for g in (x, y))
+    x_grams, y_grams = (g.flatten().to_numpy() for g in (x, y))
+    shared = np.intersect1d(x_grams, y_grams)
+    places = []
+    for grams, sizes in ((x_grams, x_size), (y_grams, y_size)):
+        hit = np.isin(grams, shared)
+        at, row = np.searchsorted(shared, grams[hit]), np.repeat(np.arange(len(sizes)), sizes)[hit]
+        order = np.argsort(at, kind="stable")
+        places.append((at[order], row[order]))
+    both = np.zeros((len(x), len(y)))
+    for low in range(0, len(shared), GRAMS):
+        tables = []
+        for (at, row), n in zip(places, (len(x), len(y))):
+            lo, hi = np.searchsorted(at, (low, low + GRAMS))
+            table = np.zeros((n, min(GRAMS, len(shared) - low)), np.float32)
+            table[row[lo:hi], at[lo:hi] - low] = 1
+            tables.append(table)
+        both += tables[0] @ tables[1].T
+    return both >= similarity * (x_size[:, None] + y_size - both)
+
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY, size: int = WORDS, recall: float = RECALL) -> DataFrame:
     """(key, class_id, n_links): one row per document, with the class of near duplicates it is in.
 
     ``class_id`` is the smallest key of the class.  Two documents are in one class when links of
-    at least ``similarity`` connect them; ``n_links`` counts a document's exact copies and the
-    verified links of its text that the classes were built from.  Texts of fewer than ``size``
-    words compare as a whole.  A text without words (or null) is in a class of its own.  Rows that
+    at least ``similarity`` connect them; ``n_links`` counts all other documents of the class that
+    reach ``similarity`` with this one, exact copies included.  Texts of fewer than ``size`` words
+    compare as a whole.  A text without words (or null) is in a class of its own.  Rows that
     repeat a key stay, each in the class of its text; a class of null keys only has a null id.
     """
-    return (_classes(docs, key, text, similarity, size, recall)
-            .select(F.col("id").alias(key), "class_id", "n_links"))
+    found = _classes(docs, key, text, similarity, size, recall).checkpoint()
+    equal = found.groupBy("copy").agg((F.count(F.lit(1)) - 1).alias("equal"))
+    links = (equal.join(_partners(docs, found, text, similarity, size), "copy", "left")
+             .select("copy", (F.col("equal") + F.coalesce("near", F.lit(0))).alias("n_links")))
+    return found.join(links, "copy").select(
+        F.col("id").alias(key), "class_id",
+        F.when(F.col("part").isNull(), F.lit(0)).otherwise(F.col("n_links")).cast("long").alias("n_links"))
 
 
 def unique_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",

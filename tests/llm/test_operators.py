@@ -70,22 +70,43 @@ def test_near_duplicates_match_all_pairs(docs):
     for r in rows:
         w = _words(r.text)
         grams.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, j in itertools.combinations(range(len(rows)), 2):
         if grams[i] and len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j]):
+            links[i] += 1
+            links[j] += 1
             a, b = group[i], group[j]
             group = [a if g == b else g for g in group]
     least = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None)
              for g in set(group)}
-    want = sorted((str(r.doc_id), str(least[g])) for r, g in zip(rows, group))
+    want = sorted((str(r.doc_id), str(least[g]), n) for r, g, n in zip(rows, group, links))
     found = near_duplicates.near_duplicates(docs)
-    assert sorted((str(r.doc_id), str(r.class_id)) for r in found.collect()) == want
+    assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in found.collect()) == want
     kept = near_duplicates.unique_documents(docs)
     assert kept.columns == docs.columns
     assert kept.where(F.size(F.split("text", "w")) > 1).count() == len(
         {g for r, g in zip(rows, group) if r.text and "w" in r.text})
 
 
+def test_links_in_a_class_of_many_texts(spark, monkeypatch):
+    """Made-up copies of one text with a few words changed, some of them twice, counted in several blocks."""
+    monkeypatch.setattr(near_duplicates, "COUNTED", 16)
+    monkeypatch.setattr(near_duplicates, "GRAMS", 50)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for _ in range(90):
+        words = list(base)
+        for at in rng.sample(range(120), rng.randrange(1, 3)):
+            words[at] = f"x{rng.randrange(1000)}"
+        rows += [" ".join(words)] * rng.randrange(1, 3)
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in rows]
+    want = [sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for x in sets]
+    assert 2 < min(want) < max(want)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert [r.n_links for r in found.orderBy("doc_id").collect()] == want
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.bands_and_rows(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999
