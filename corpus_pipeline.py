@@ -2,8 +2,10 @@
 
 Toxic documents go, repeated lines are cut, one document of each group of near
 duplicates stays, sources are mixed by weight in order of training, and the
-texts are encoded.  Each stage's result is written before the next one reads it,
-so a run that loses executors repeats a part of one stage at most.
+texts are encoded.  Spark reads files by size, so the mix gives each row its
+``position`` in training, and the encoded texts keep it.  Each stage's result is
+written before the next one reads it, so a run that loses executors repeats a
+part of one stage at most.
 """
 
 from __future__ import annotations
@@ -38,20 +40,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, once for each pass that does, in order of training position."""
+    """The documents that the mix takes, once for each pass that does, in order of their ``position`` in training."""
     sized = docs.withColumn("_size", mixing.word_count(F.col("text")))
     targets = mixing.source_targets(sized, jobs.SOURCE_WEIGHTS, size="_size")
     return (mixing.mix(sized, targets, jobs.SCHEDULES, size="_size")
-            .select(*docs.columns, F.explode("positions").alias("_position"))
-            .orderBy("_position", "doc_id").select(*docs.columns))
+            .select(*docs.columns, F.explode("positions").alias("position"))
+            .orderBy("position", "doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, source, n_tokens, ids, exact): token ids, and whether they decode to the text's own bytes."""
+    """(position, doc_id, source, n_tokens, ids, exact) in order of training.
+
+    ``ids`` are the text's token ids, and ``exact`` tells whether they decode to the text's own bytes.
+    """
     ranks = jobs.rank_file()
-    encoded = docs.select("doc_id", "source", "text", tokens.encode(F.col("text"), ranks).alias("ids"))
+    # Sorted first, as a sort reads its input twice and texts should be encoded once.
+    ordered = docs.orderBy("position", "doc_id")
+    encoded = ordered.select("position", "doc_id", "source", "text", tokens.encode(F.col("text"), ranks).alias("ids"))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", tokens.token_count(F.col("ids")).alias("n_tokens"), "ids",
+    return encoded.select("position", "doc_id", "source", tokens.token_count(F.col("ids")).alias("n_tokens"), "ids",
                           (tokens.decode(F.col("ids"), ranks) == text).alias("exact"))
 
 
@@ -65,11 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stage over the documents in ``sf_dir``, with each result written to the shared folder."""
+    """The encoded documents of ``sf_dir`` in order of training; each stage's result is in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = shared_dir(spark, f"corpus-{uuid.uuid4().hex}")
     for nth, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{nth}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("position", "doc_id")

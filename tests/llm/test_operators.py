@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollcall.llm import (fingerprints, jobs, language, licenses, lines, mixing, near_duplicates, search, token_files,
                           tokens, toxicity)
 
@@ -283,6 +284,14 @@ def test_mix_meets_its_targets(spark, docs):
         assert all(m.taken <= 3 * m["size"] and all(0 <= p <= 1 for p in m.positions) for m in own)
 
 
+def test_training_order_reaches_the_tokens(spark, docs, tmp_path):
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id is not null"), "").cache()
+    mixed.repartition(5).write.parquet(str(tmp_path / "mix"))
+    found = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mix")), "").collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in mixed.collect()] != sorted(r.doc_id for r in found)
+    assert [r.position for r in found] == sorted(r.position for r in found)
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     files = {"a": [5, 5, 0, 0, 7, 7, 7, 7, 7, 7, 7, 0], "b": [1, 2], "c": [0], "d": []}
     for name, ids in files.items():
