@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import (fingerprints, language, licenses, lines, mixing, near_duplicates, search, tokens,
+from rollcall.llm import (fingerprints, language, licenses, lines, middle, mixing, near_duplicates, search, tokens,
                           toxicity)
 
 # Weights of sources in turn, and when in training each kind is wanted: early, evenly or late.
@@ -132,3 +132,20 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", tokens.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(tokens.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256): documents for filling in middles.
+
+    Nine in ten documents are rearranged, a fifth of these with the suffix first.  A hash of the id chooses
+    form and cuts, so reruns agree.
+    """
+    digest = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
+    number = lambda nth: F.conv(F.substring("digest", 8 * nth + 1, 8), 16, 10).cast("long")
+    form = F.when(number(2) % 100 >= 90, "plain").when(number(3) % 100 < 20, "spm").otherwise("psm")
+    docs = (_documents(spark, tables_dir).select("doc_id", "text", digest.alias("digest"))
+            .select("doc_id", middle.fill_in_middle(F.col("text"), number(0), number(1), form).alias("made")))
+    sha256 = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                       sha256(F.col("made.output")).alias("output_sha256"),
+                       sha256(middle.restored(F.col("made.output"), F.col("made.form"))).alias("restored_sha256"))
