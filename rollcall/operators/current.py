@@ -15,12 +15,15 @@ never bring a deleted key back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions.marks import MARK_COLUMNS
+from rollcall.sources.tables import shared_dir
 
 ATTENDANCE_KEY = ("sc", "sn", "dy")
 CONTACT_KEY = ("pid", "sq")
@@ -84,16 +87,17 @@ def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) ->
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, table_path: str, keys,
-                  order: list[Column], batch: int | None = None) -> DataFrame:
+                  order: list[Column]) -> DataFrame:
     """Add ``incoming`` versions to a kept table and return its latest version of each key.
 
-    Without a ``batch`` number, one is derived from the rows, so that merging the same rows
-    again leaves the table as it was.
+    Only versions that the table lacks are written, as a batch of their own, so merging the
+    same rows again writes nothing.
     """
-    rows = latest_versions(incoming, keys, order)
-    if batch is None:
-        batch = incoming.agg(F.coalesce(F.bit_xor(F.xxhash64(*incoming.columns)), F.lit(0))).first()[0]
-    write_batch(rows, table_path, batch)
+    shared_dir(spark)
+    stored = read_batches(spark, table_path, incoming.schema).select(*incoming.columns)
+    new = latest_versions(incoming, keys, order).subtract(stored).checkpoint()
+    if not new.isEmpty():
+        write_batch(new, table_path, uuid.uuid4().int >> 65)
     return latest_versions(read_batches(spark, table_path, incoming.schema), keys, order).drop("batch")
 
 

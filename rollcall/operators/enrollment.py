@@ -83,11 +83,11 @@ def merged_spells(spells: DataFrame) -> DataFrame:
 
 
 def membership_day_counts(spells: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct school days covered by any spell of each (sc, sn).
+    """Distinct school day numbers covered by any spell of each (sc, sn).
 
-    Spells are first merged into disjoint ranges, so each school day is met
-    at most once per student and the count needs no distinct.  The expansion
-    against the broadcast calendar is aggregated before any shuffle.
+    A day number counts once even if the calendar gives it two dates.  The
+    expansion against the broadcast calendar is aggregated before any shuffle,
+    to one set of day numbers per student.
     """
     days = (school_days(calendar).select(
         F.col("sc").alias("_c_sc"), "dy", "dt").distinct())
@@ -95,7 +95,7 @@ def membership_day_counts(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     return (ranges.join(days, (ranges["sc"] == days["_c_sc"])
                         & (days["dt"] >= ranges["ed"]) & (days["dt"] <= ranges["ld"]))
             .groupBy("sc", "sn")
-            .agg(F.count(F.lit(1)).alias("num_days_enr")))
+            .agg(F.size(F.collect_set("dy")).cast("long").alias("num_days_enr")))
 
 
 def last_school_days(calendar: DataFrame, run_date,

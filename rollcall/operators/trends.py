@@ -12,7 +12,7 @@ one large school never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import week_start, weekday_index, weekday_name
@@ -42,6 +42,11 @@ def distinct_school_days(calendar: DataFrame) -> DataFrame:
     return school_days(calendar).select("sc", "dy", "dt").distinct()
 
 
+def day_numbers() -> Column:
+    """Number of distinct school days in a group of a student's rows, which may hold a day on two dates."""
+    return F.size(F.collect_set("dy")).cast("long")
+
+
 def membership_days(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct (sc, sn, dy, dt) membership days.
 
@@ -77,7 +82,7 @@ def chronic_absence_rate(active: DataFrame, spells: DataFrame, calendar: DataFra
     """Per (sc, gr): students with membership days, chronic ones, and their share."""
     days = membership_day_counts(spells, calendar)
     missed = (absent_membership_days(spells, calendar, absent)
-              .groupBy("sc", "sn").agg(F.count(F.lit(1)).alias("_absent")))
+              .groupBy("sc", "sn").agg(day_numbers().alias("_absent")))
     per_student = (active.select("sc", "sn", "gr").distinct()
                    .join(days, ["sc", "sn"])
                    .join(missed, ["sc", "sn"], "left")
@@ -97,7 +102,9 @@ def school_daily_attendance_rate(spells: DataFrame, calendar: DataFrame,
     the broadcast calendar and counted with partial aggregation, so only one
     row per school day leaves each task.
     """
-    enrolled = (membership_days(spells, calendar)
+    # Two day numbers may share a date, on which a student is still one student.
+    dates = calendar.where(F.col("ho") == F.lit("")).groupBy("sc", "dt", "ho").agg(F.min("dy").alias("dy"))
+    enrolled = (membership_days(spells, dates)
                 .groupBy("sc", "dt").agg(F.count(F.lit(1)).alias("enrolled")))
     missing = (absent_membership_days(spells, calendar, absent)
                .groupBy("sc", "dt").agg(F.countDistinct("sn").alias("absent")))
@@ -212,10 +219,10 @@ def absence_trend_weekly(active: DataFrame, spells: DataFrame, calendar: DataFra
     mine = spells.join(keys, ["sc", "sn"], "left_semi")
     days = (membership_days(mine, calendar)
             .groupBy("sc", "sn", week_start("dt").alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("days")))
+            .agg(day_numbers().alias("days")))
     missed = (absent_membership_days(mine, calendar, absent)
               .groupBy("sc", "sn", week_start("dt").alias("week_start"))
-              .agg(F.count(F.lit(1)).alias("absent_days")))
+              .agg(day_numbers().alias("absent_days")))
     return (days.join(missed, ["sc", "sn", "week_start"], "left")
             .select("sc", "sn", "week_start", "days",
                     F.coalesce("absent_days", F.lit(0)).cast("long").alias("absent_days")))

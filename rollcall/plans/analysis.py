@@ -15,6 +15,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import weekday_index
 from rollcall.operators import absences as abs_ops
 from rollcall.operators import audits as aud_ops
 from rollcall.operators import current as cur_ops
@@ -23,6 +24,7 @@ from rollcall.operators import forecasting as fc_ops
 from rollcall.operators import households as hh_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import research
+from rollcall.operators import restatements as rst_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.operators import sketches as sk_ops
 from rollcall.operators import trends as tr_ops
@@ -254,6 +256,19 @@ def research_extract(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_
                                    secret or secrets.token_hex(32), smallest)
 
 
+def report_restatements(spark: SparkSession, tables_dir: str, until=_dt.date(2024, 3, 8)) -> DataFrame:
+    """Students whose absences or colour band at a weekly send have since changed, for each send up to ``until``."""
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    sends = (enr_ops.send_day_routing(spark, t.calendar, S)
+             .where((F.col("run_date") <= F.lit(until)) & weekday_index("run_date").isin(*S.send_day_routes))
+             .select("run_date", "sc").distinct())
+    counted = rst_ops.absences_at_sends(
+        sends, ros_ops.active_students(t.students, until, S), enr_ops.enrollment_spells(t.enrollments, until),
+        t.calendar, t.attendance, t.absence_codes, S)
+    return rst_ops.report_restatements(counted.checkpoint())
+
+
 def approx_cohort_median(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median of all-day absences over all reportable schools."""
     return sk_ops.approx_cohort_median(_all_counts(Tables(spark, tables_dir), run_date))
@@ -281,6 +296,7 @@ RISK_CUTOFF = _dt.date(2023, 11, 30)
 def chronic_absence_risk_scores(spark: SparkSession, tables_dir: str, as_of=RISK_AS_OF,
                                 cutoff=RISK_CUTOFF) -> DataFrame:
     """Risk scores with their labels and hold-out flags, for evaluation."""
+    shared_dir(spark)
     t = Tables(spark, tables_dir)
     current = cur_ops.attendance_current(t.attendance)
     absent = tr_ops.absent_days(current, t.absence_codes, S)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from rollcall.plans import analysis, streams, weekly
+from rollcall.plans import analysis, stored_queries, streams, weekly
 
 QUERIES = {
     "active_students": weekly.active_students,
@@ -73,6 +73,8 @@ QUERIES = {
     "household_recipients": analysis.household_recipients,
     "household_recipients_by_language": analysis.household_recipients_by_language,
     "research_extract": analysis.research_extract,
+    "report_restatements": analysis.report_restatements,
+    "parameterized_query": stored_queries.parameterized_query,
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
     "approx_absence_quantiles": analysis.approx_absence_quantiles,

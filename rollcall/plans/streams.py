@@ -41,8 +41,8 @@ def absence_counts_stream(spark: SparkSession, tables_dir: str, run_date=DEFAULT
     return st.absence_counts_stream(
         spark, st.stream_source(tables_dir), t.students, t.enrollments, t.calendar,
         t.absence_codes, run_date, schools,
-        store_for(spark, tables_dir, "stream_absence_weights"),
-        store_for(spark, tables_dir, "stream_absence_weights.checkpoint"))
+        store_for(spark, tables_dir, "stream_absence_marks"),
+        store_for(spark, tables_dir, "stream_absence_marks.checkpoint"))
 
 
 def absence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from rollcall.operators import messages as msg_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.settings import DEFAULT_COHORT, DEFAULT_RUN_DATE, DEFAULT_SETTINGS, as_date
-from rollcall.sources.sinks import (preview_sink, read_report_csv, report_csv_sink, snapshot_sink, store_for,
-                                    write_run_table)
-from rollcall.sources.tables import Tables, shared_dir
+from rollcall.sources.sinks import (code_map_source, preview_sink, read_report_csv, report_csv_sink, snapshot_sink,
+                                    store_for, write_run_table)
+from rollcall.sources.tables import Tables, shared_dir, table_path
 
 S = DEFAULT_SETTINGS
 
@@ -135,7 +135,7 @@ def code_titles(spark: SparkSession, tables_dir: str, schools=DEFAULT_COHORT) ->
 
 def code_map_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The district code map with one definition per code."""
-    return rep_ops.code_map_load(Tables(spark, tables_dir).code_map)
+    return rep_ops.code_map_load(code_map_source(spark, table_path(tables_dir, "code_map")))
 
 
 def code_label_colors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ neither loses nor repeats rows.
   write wins, deletions remove the day).
 * ``daily_absence_stream`` counts the absent students of each school and date
   in that table.
-* ``absence_counts_stream`` keeps the weights of each student's absent marks
-  by date.  Enrolment and run date are applied on reading, so one store
-  serves every week and a new week reads new files only.
+* ``absence_counts_stream`` keeps the live marks.  Calendar, codes, enrolment
+  and run date are applied on reading, so one store serves every week and
+  corrections of these tables hold for earlier marks too.
 * ``absence_alert_stream`` keeps each student's versions in per-student
   state and records, for thresholds 3, 5 and 10, the first write time at
   which the student's absent days reached the threshold.  A correction that
@@ -94,30 +94,24 @@ def daily_absence_stream(spark: SparkSession, source: str, absence_codes: DataFr
             .groupBy("sc", "dt").agg(F.countDistinct("sn").alias("absent_students")))
 
 
-WEIGHTS = T.StructType([T.StructField("sc", T.IntegerType()), T.StructField("sn", T.LongType()),
-                        T.StructField("dt", T.DateType()), T.StructField("w_all", T.LongType()),
-                        T.StructField("w_class", T.LongType())])
-
-
 def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
                           enrollments: DataFrame, calendar: DataFrame, absence_codes: DataFrame,
-                          run_date, schools, weights_path: str, checkpoint: str,
+                          run_date, schools, marks_path: str, checkpoint: str,
                           max_files_per_trigger: int = 1,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Year-to-date absence counts kept up to date from streamed attendance rows.
 
-    Each batch's weighted marks are summed by student and date and kept, for all schools.  The
-    counts are those sums within the spells up to ``run_date``.
+    Each batch's live rows are kept.  What their marks count for is decided on reading, so a later
+    correction of the calendar or of a code's definition holds for earlier marks too.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        marks = abs_ops.weighted_marks(batch, calendar, absence_codes, None, settings)
-        cur_ops.write_batch(marks.groupBy("sc", "sn", "dt").agg(
-            F.sum("w_all").alias("w_all"), F.sum("w_class").alias("w_class")), weights_path, batch_id)
+        cur_ops.write_batch(batch.where(F.col("del") == 0), marks_path, batch_id)
 
     _run(attendance_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
     spells = enr_ops.enrollment_spells(enrollments, run_date).where(F.col("sc").isin(*schools))
-    weights = cur_ops.read_batches(spark, weights_path, WEIGHTS).where(F.col("sc").isin(*schools))
-    totals = (abs_ops.covered_marks(spells, weights).groupBy("sc", "sn")
+    marks = abs_ops.weighted_marks(cur_ops.read_batches(spark, marks_path, ATTENDANCE), calendar, absence_codes,
+                                   schools, settings)
+    totals = (abs_ops.covered_marks(spells, marks).groupBy("sc", "sn")
               .agg(F.sum("w_all").alias("_all"), F.sum("w_class").alias("_class")))
     days = enr_ops.membership_day_counts(spells, calendar)
     copies = (mailable_students(students, settings).where(F.col("sc").isin(*schools))

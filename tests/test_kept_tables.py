@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from rollcall.operators import absences, current
+from pyspark.sql import functions as F
+
+from rollcall.operators import absences, current, enrollment, trends
 from rollcall.sources import sinks
 
 
@@ -42,3 +44,42 @@ def test_report_csv_reads_back_unchanged(spark, tmp_path):
     path = str(tmp_path / "report")
     sinks.report_csv_sink(rows, path)
     assert [r.v for r in sinks.read_report_csv(spark, path, rows.schema).orderBy("k").collect()] == values
+
+
+def test_merging_keeps_repeated_rows_and_writes_changes_only(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int")
+    path = tmp_path / "merged"
+    merge = lambda df: {tuple(r) for r in current.upsert_latest(spark, df, str(path), ["k"], [F.col("v").desc()]).collect()}
+    assert merge(rows((1, 1), (1, 1))) == {(1, 1)}
+    assert merge(rows((2, 2), (2, 2))) == {(1, 1), (2, 2)}
+    before = sorted(path.rglob("*.parquet"))
+    assert merge(rows((2, 2), (1, 1))) == {(1, 1), (2, 2)} and sorted(path.rglob("*.parquet")) == before
+    assert merge(rows((2, 1), (1, 5))) == {(1, 5), (2, 2)}
+
+
+def test_a_day_number_counts_once_and_so_does_a_student_on_a_date(spark):
+    monday = dt.date(2024, 1, 8)
+    day = lambda n: monday + dt.timedelta(n)
+    # Day 1 has two dates; days 2 and 3 share one.
+    calendar = spark.createDataFrame([(1, 1, day(0), ""), (1, 1, day(1), ""), (1, 2, day(2), ""), (1, 3, day(2), "")],
+                                     "sc int, dy int, dt date, ho string")
+    spells = spark.createDataFrame([(1, 7, 100, day(0), day(9))], "sc int, sn long, id long, ed date, ld date")
+    students = spark.createDataFrame([(1, 7, 5)], "sc int, sn long, gr int")
+    absent = spark.createDataFrame([(1, 7, 1, day(0))], "sc int, sn long, dy int, dt date")
+    assert enrollment.membership_day_counts(spells, calendar).first().num_days_enr == 3
+    week = trends.absence_trend_weekly(students, spells, calendar, absent).first()
+    assert (week.days, week.absent_days) == (3, 1)
+    assert trends.chronic_absence_rate(students, spells, calendar, absent).first().chronic == 1
+    assert {r.dt: (r.enrolled, r.absent) for r in trends.school_daily_attendance_rate(spells, calendar, absent).collect()} == {
+        day(0): (1, 1), day(1): (1, 1), day(2): (1, 0)}
+
+
+def test_code_map_loads_alike_from_csv_and_parquet(spark, tmp_path):
+    # Made-up codes: padded, blank and missing values, and a title with a comma and quotes.
+    rows = spark.createDataFrame([("A ", "Absent", 0, 1), ("", "", 1, 2), ("T", None, None, None), ("x", 'Left, "early" ', 0, 1)],
+                                 "cd string, ti string, ad int, ty int")
+    rows.write.parquet(str(tmp_path / "map.parquet"))
+    sinks.report_csv_sink(rows, str(tmp_path / "map.csv"))
+    read = lambda name, fmt: sorted(map(tuple, sinks.code_map_source(spark, str(tmp_path / name), fmt).collect()))
+    assert read("map.csv", "csv") == read("map.parquet", "parquet") == [
+        ("", "", 1, 2), ("A", "Absent", 0, 1), ("T", None, None, None), ("x", 'Left, "early"', 0, 1)]
