@@ -21,7 +21,9 @@ from rollcall.operators import audits as aud_ops
 from rollcall.operators import current as cur_ops
 from rollcall.operators import enrollment as enr_ops
 from rollcall.operators import forecasting as fc_ops
+from rollcall.operators import histories as his_ops
 from rollcall.operators import households as hh_ops
+from rollcall.operators import outbreaks as out_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import research
 from rollcall.operators import restatements as rst_ops
@@ -269,6 +271,33 @@ def report_restatements(spark: SparkSession, tables_dir: str, until=_dt.date(202
     return rst_ops.report_restatements(counted.checkpoint())
 
 
+def _histories(t: Tables, run_date, active: DataFrame | None = None) -> DataFrame:
+    """Each student's school days up to the run date, of all students or of the ``active`` ones."""
+    spells = enr_ops.enrollment_spells(t.enrollments, run_date)
+    if active is not None:
+        spells = spells.join(active.select("sc", "sn").distinct(), ["sc", "sn"], "left_semi")
+    return his_ops.student_days(spells, t.calendar, _absent(t), run_date)
+
+
+def time_to_chronic(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Per school, how many days students stay below a tenth of absences."""
+    return his_ops.time_to_chronic(_histories(Tables(spark, tables_dir), run_date))
+
+
+def absence_change_points(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """The days on which a reportable student's rate of absence changed."""
+    t = Tables(spark, tables_dir)
+    return his_ops.absence_change_points(_histories(t, run_date, ros_ops.active_students(t.students, run_date, S)))
+
+
+def absence_outbreaks(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """The most unusual cluster of absences of each grade and school, and how often chance gives one like it."""
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    active = ros_ops.active_students(t.students, run_date, S)
+    return out_ops.absence_outbreaks(_histories(t, run_date, active).checkpoint(), active)
+
+
 def approx_cohort_median(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median of all-day absences over all reportable schools."""
     return sk_ops.approx_cohort_median(_all_counts(Tables(spark, tables_dir), run_date))

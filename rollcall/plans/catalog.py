@@ -74,6 +74,9 @@ QUERIES = {
     "household_recipients_by_language": analysis.household_recipients_by_language,
     "research_extract": analysis.research_extract,
     "report_restatements": analysis.report_restatements,
+    "time_to_chronic": analysis.time_to_chronic,
+    "absence_change_points": analysis.absence_change_points,
+    "absence_outbreaks": analysis.absence_outbreaks,
     "parameterized_query": stored_queries.parameterized_query,
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
