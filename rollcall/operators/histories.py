@@ -6,9 +6,13 @@ days and the school's calendar, so no row per student and day is shuffled.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.enrollment import merged_spells, school_days
@@ -101,23 +105,26 @@ def change_places(away: list[np.ndarray]) -> list[list[int]]:
     return out
 
 
-def _changes(days: Column) -> Column:
-    @F.arrow_udf("array<int>")
-    def places(away: pa.Array) -> pa.Array:
-        # Series are divided a thousand at a time.
-        series = [np.array(a.as_py(), np.int64) for a in away]
-        return pa.array(sum((change_places(series[i:i + 1000]) for i in range(0, len(series), 1000)), []), pa.list_(pa.int32()))
-
-    return places(F.transform(days, lambda d: d["absent"].cast("int")))
-
-
 def absence_change_points(histories: DataFrame) -> DataFrame:
     """(sc, sn, changed_on, rate_before, rate_after): the days on which a student's rate of absence changed."""
-    cuts = F.concat(F.array(F.lit(0)), "_places", F.array(F.size("days")))
-    rate = lambda i: F.aggregate(F.slice("days", F.get("_cuts", i) + 1, F.get("_cuts", i + 1) - F.get("_cuts", i)), F.lit(0),
-                                 lambda n, d: n + d["absent"].cast("int")) / (F.get("_cuts", i + 1) - F.get("_cuts", i))
-    return (histories.select("sc", "sn", "days", _changes(F.col("days")).alias("_places")).where(F.size("_places") > 0)
-            .withColumn("_cuts", cuts)
-            .select("sc", "sn", "days", "_cuts", F.posexplode("_places").alias("_i", "_at"))
-            .select("sc", "sn", F.get("days", F.col("_at"))["dt"].alias("changed_on"),
-                    rate(F.col("_i")).alias("rate_before"), rate(F.col("_i") + 1).alias("rate_after")))
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Series are divided a thousand at a time.
+            for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+                bounds = np.append(0, np.cumsum(pc.list_value_length(part["days"]).to_numpy()))
+                days = part["days"].flatten()
+                away = pc.struct_field(days, "absent").to_numpy(zero_copy_only=False).astype(np.int64)
+                series = [away[a:b] for a, b in itertools.pairwise(bounds)]
+                rows, at, before, after = [], [], [], []
+                for row, places in enumerate(change_places(series)):
+                    rates = [series[row][a:b].mean() for a, b in itertools.pairwise([0, *places, len(series[row])])]
+                    rows += [row] * len(places)
+                    at += [bounds[row] + place for place in places]
+                    before += rates[:-1] if places else []
+                    after += rates[1:]
+                yield pa.RecordBatch.from_arrays(
+                    [part["sc"].take(pa.array(rows, pa.int64())), part["sn"].take(pa.array(rows, pa.int64())),
+                     pc.struct_field(days, "dt").take(pa.array(at, pa.int64())), pa.array(before, pa.float64()),
+                     pa.array(after, pa.float64())], ["sc", "sn", "changed_on", "rate_before", "rate_after"])
+
+    return histories.mapInArrow(changes, "sc int, sn long, changed_on date, rate_before double, rate_after double")

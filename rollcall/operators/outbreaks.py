@@ -27,25 +27,32 @@ def _excess(absent: Column, expected: Column, every: Column) -> Column:
                        + F.when(rest > 0, rest * F.log(rest / (every - expected))).otherwise(0.0)))
 
 
-def _best_windows(days: DataFrame, keys: list[str]) -> DataFrame:
-    """The highest-scoring window of each group, the earliest and then the shortest of several.
+def _windows(days: DataFrame, keys: list[str]) -> tuple[DataFrame, list[dict[str, Column]]]:
+    """``days`` with running sums, and the columns of the windows that begin on a row, one for each length.
 
     ``days`` has ``n`` student-days and ``away`` absent ones for each of a group's dates.
     """
     group, order = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("dt")
     total = lambda c: F.sum(c).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = days.select(*keys, "dt", "n", "away", total("n").alias("_n"), total("away").alias("_away"),
+    summed = days.select(*keys, "dt", "n", "away", F.struct("dt", total("n").alias("n"), total("away").alias("away")).alias("sums"),
                          F.sum("n").over(group).alias("_all"), F.sum("away").over(group).alias("_every"))
+    ahead = summed.select("*", *(F.lead("sums", i).over(order).alias(f"_{i}") for i in range(LONGEST))).where("_every > 0")
     windows = []
-    for length in range(1, LONGEST + 1):
-        last = lambda c: F.lead(c, length - 1).over(order)
-        absent = last("_away") - F.col("_away") + F.col("away")
-        expected = (last("_n") - F.col("_n") + F.col("n")) * F.col("_every") / F.col("_all")
-        windows.append(F.when(last("dt").isNotNull(), F.struct(
-            (-_excess(absent, expected, F.col("_every"))).alias("less"), F.col("dt").alias("first_day"), last("dt").alias("last_day"),
-            absent.alias("absent"), expected.alias("expected"))))
-    return (summed.where("_every > 0").select(*keys, F.array_min(F.array(*windows)).alias("w"))
-            .groupBy(*keys).agg(F.min("w").alias("w"))
+    for last in (F.col(f"_{i}") for i in range(LONGEST)):
+        absent = last["away"] - F.col("sums.away") + F.col("away")
+        expected = (last["n"] - F.col("sums.n") + F.col("n")) * F.col("_every") / F.col("_all")
+        windows.append({"last_day": last["dt"], "absent": absent, "expected": expected,
+                        "score": F.when(last.isNotNull(), _excess(absent, expected, F.col("_every")))})
+    return ahead, windows
+
+
+def _best_windows(days: DataFrame, keys: list[str]) -> DataFrame:
+    """The highest-scoring window of each group, the earliest and then the shortest of several."""
+    rows, windows = _windows(days, keys)
+    best = F.array_min(F.array(*(F.when(w["score"].isNotNull(), F.struct(
+        (-w["score"]).alias("less"), F.col("dt").alias("first_day"), *(w[c].alias(c) for c in ("last_day", "absent", "expected"))))
+        for w in windows)))
+    return (rows.select(*keys, best.alias("w")).groupBy(*keys).agg(F.min("w").alias("w"))
             .select(*keys, "w.first_day", "w.last_day", "w.absent", "w.expected", (-F.col("w.less")).alias("score")))
 
 
@@ -66,18 +73,19 @@ def absence_outbreaks(histories: DataFrame, grades: DataFrame, replicates: int =
     days = own.select("sc", "gr", F.inline("days")).groupBy("sc", "gr", "dt").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("absent").alias("away")).checkpoint()
 
-    size, turn = F.size("days"), F.pmod(F.xxhash64("sc", "sn", "replicate"), F.size("days"))
+    size = F.size("days")
     missed = F.filter(F.transform("days", lambda d, i: F.when(d["absent"], i)), lambda i: i.isNotNull())
+    # All replicates of a student are made in one step, so that its days are not copied for each.
+    turned = lambda replicate: F.transform("missed", lambda i: F.struct(replicate.alias("replicate"), F.get(
+        "days", ((i + F.pmod(F.xxhash64("sc", "sn", replicate), size)) % size).cast("int"))["dt"].alias("dt")))
     turned = (own.withColumn("missed", missed).where(F.size("missed") > 0)
-              .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-              .select("sc", "gr", "replicate", F.explode(F.transform(
-                  "missed", lambda i: F.get("days", ((i + turn) % size).cast("int"))["dt"])).alias("dt"))
+              .select("sc", "gr", F.inline(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(replicates)), turned))))
               .groupBy("sc", "gr", "replicate", "dt").agg(F.count(F.lit(1)).alias("away")))
     every = days.select("sc", "gr", "dt", "n", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     chance = every.join(turned, ["sc", "gr", "replicate", "dt"], "left").na.fill(0, ["away"])
     keys = ["sc", "gr", "whole"]
-    highest = (_best_windows(_by_group(chance, ["replicate", "dt"]), [*keys, "replicate"])
-               .groupBy("replicate").agg(F.max("score").alias("score")))
+    rows, windows = _windows(_by_group(chance, ["replicate", "dt"]), [*keys, "replicate"])
+    highest = rows.groupBy("replicate").agg(F.max(F.greatest(*(w["score"] for w in windows))).alias("score"))
     # One number for each replicate.
     scores = highest.agg(F.collect_list("score").alias("_chance"))
     reached = F.size(F.filter("_chance", lambda x: x >= F.col("score")))
