@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are cut into pieces of about this many characters.
 PIECE = 1 << 17
-# A blank after a letter, digit or closing mark always begins a new match.
-_BREAK = re.compile(r"(?<=[A-Za-z0-9.,;:!?)]) ")
+# A blank after anything but white space begins a new match, and so does a word after a full-width mark.
+_BREAK = re.compile(r"(?<=\S)(?= )|(?<=[\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])(?=[^\W_])")
+# White space too long for the split pattern's look-ahead, which is a single match but for its last character.
+_WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 
 
 @lru_cache(maxsize=4)
@@ -45,6 +47,18 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[begin:]
 
 
+def token_ids(text: str, ranks: bytes, pattern: str = SPLIT) -> Iterator[list[int]]:
+    """The text's ids in consecutive parts."""
+    own, begin = encoding(ranks, pattern), 0
+    for run in _WHITE.finditer(text):
+        # The last character belongs to what follows, if anything does.
+        end = run.end() - (run.end() < len(text))
+        yield from map(own.encode_ordinary, pieces(text[begin:run.start()]))
+        yield encoding(ranks, r"\s+").encode_ordinary(text[run.start():end])
+        begin = end
+    yield from map(own.encode_ordinary, pieces(text[begin:]))
+
+
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     """Token ids of each text as little-endian unsigned 32-bit integers, the form of a token file.
 
@@ -53,9 +67,8 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     """
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        own = encoding(ranks, pattern)
-        return pa.array((b"".join(np.array(own.encode_ordinary(part), "<u4").tobytes()
-                                  for part in pieces(t.as_py() or "")) for t in texts), pa.binary())
+        return pa.array((b"".join(np.array(part, "<u4").tobytes() for part in token_ids(t.as_py() or "", ranks, pattern))
+                         for t in texts), pa.binary())
 
     return ids(text)
 

@@ -59,12 +59,24 @@ def test_token_round_trip_matches_the_library(spark, docs):
 
 def test_texts_are_cut_only_between_matches():
     own = tokens.encoding(jobs.rank_file())
-    for text in ("it's 12 o'clock,  and   so\n\n on. 'd 's  end ", "a b" * 50, " " * 40 + "x", "日本語 のテキスト 12 ab"):
+    for text in ("，_a。b、 c！\n？\u3000；x：'s", "\x1c a \x1f b", "it's 12 o'clock,  and   so\n\n on. 'd 's  end ", "a b" * 50, " " * 40 + "x", "日本語 のテキスト 12 ab"):
         parts = list(tokens.pieces(text, 5))
         assert "".join(parts) == text
         assert sum((own.encode_ordinary(p) for p in parts), []) == own.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000", " \n\t"])
+def test_long_white_space_is_encoded_as_the_library_does(blank):
+    ranks = jobs.rank_file()
+    own = tokens.encoding(ranks)
+    ids = lambda text: sum(tokens.token_ids(text, ranks), [])
+    for text in (blank * 70_000, f"a{blank * 70_000}b", f"'s {blank * 66_000}'s{blank * 66_000}\n", f"{blank * 70_000} 12"):
+        assert ids(text) == own.encode_ordinary(text)
+    # The library itself can't encode these.
+    text = f"a{blank * 2_000_000}b "
+    assert own.decode_bytes(ids(text)) == text.encode()
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = docs.select("doc_id", "text").collect()
     grams = []
