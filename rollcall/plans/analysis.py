@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rollcall.functions.dates import weekday_index
 from rollcall.operators import absences as abs_ops
 from rollcall.operators import audits as aud_ops
 from rollcall.operators import current as cur_ops
+from rollcall.operators import effects as eff_ops
 from rollcall.operators import enrollment as enr_ops
 from rollcall.operators import forecasting as fc_ops
 from rollcall.operators import histories as his_ops
@@ -322,18 +324,18 @@ RISK_AS_OF = _dt.date(2024, 3, 8)
 RISK_CUTOFF = _dt.date(2023, 11, 30)
 
 
+def _risk_features(t: Tables, as_of, cutoff) -> DataFrame:
+    shared_dir(t.spark)
+    current = _current(t)
+    return fc_ops.risk_features(
+        ros_ops.active_students(t.students, as_of, S), enr_ops.enrollment_spells(t.enrollments, as_of), t.calendar,
+        current, tr_ops.absent_days(current, t.absence_codes, S), cutoff, S.chronic_share).checkpoint(eager=True)
+
+
 def chronic_absence_risk_scores(spark: SparkSession, tables_dir: str, as_of=RISK_AS_OF,
                                 cutoff=RISK_CUTOFF) -> DataFrame:
     """Risk scores with their labels and hold-out flags, for evaluation."""
-    shared_dir(spark)
-    t = Tables(spark, tables_dir)
-    current = cur_ops.attendance_current(t.attendance)
-    absent = tr_ops.absent_days(current, t.absence_codes, S)
-    active = ros_ops.active_students(t.students, as_of, S)
-    spells = enr_ops.enrollment_spells(t.enrollments, as_of)
-    feats = fc_ops.risk_features(active, spells, t.calendar, current, absent, cutoff,
-                                 S.chronic_share)
-    return fc_ops.chronic_absence_risk(feats.checkpoint(eager=True))
+    return fc_ops.chronic_absence_risk(_risk_features(Tables(spark, tables_dir), as_of, cutoff))
 
 
 def chronic_absence_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +343,30 @@ def chronic_absence_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chronic_absence_risk_scores(spark, tables_dir).select("sc", "sn", "id", "risk")
 
 
+def mark_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of autumn marks common among students who later become chronically absent."""
+    t = Tables(spark, tables_dir)
+    return eff_ops.mark_sequences(_current(t), _risk_features(t, RISK_AS_OF, RISK_CUTOFF), RISK_CUTOFF)
+
+
+def band_effect(spark: SparkSession, tables_dir: str,
+                run_dates=(_dt.date(2024, 1, 30), _dt.date(2024, 1, 31), _dt.date(2024, 2, 1))) -> DataFrame:
+    """Whether a yellow or red bar in a send's messages changed attendance in the four weeks after it."""
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    cells = []
+    for day in run_dates:
+        counts = abs_ops.absence_counts(t.students, t.enrollments, t.calendar, t.attendance, t.absence_codes, day,
+                                        S.route(day)[0], S).checkpoint()
+        until = day + _dt.timedelta(days=eff_ops.FOLLOWED_DAYS)
+        days = F.filter("days", lambda d: d["dt"] > F.lit(day))
+        away = F.filter(days, lambda d: d["absent"])
+        later = _histories(t, until, counts).where(F.size(days) > 0).select("sc", "sn", (F.size(away) / F.size(days)).alias("later"))
+        cells.append(eff_ops.around_bands(counts, rep_ops.cohort_median(counts), later).withColumn("run_date", F.lit(day)))
+    keys = spark.createDataFrame([(day, band) for day in run_dates for band in eff_ops.BANDS], "run_date date, band string")
+    return eff_ops.band_effect(reduce(DataFrame.unionByName, cells).checkpoint(), keys)
+
+
 def absence_volume_forecast(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Expected absent students per school on the coming school days."""
     t = Tables(spark, tables_dir)

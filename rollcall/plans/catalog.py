@@ -77,6 +77,8 @@ QUERIES = {
     "time_to_chronic": analysis.time_to_chronic,
     "absence_change_points": analysis.absence_change_points,
     "absence_outbreaks": analysis.absence_outbreaks,
+    "band_effect": analysis.band_effect,
+    "mark_sequences": analysis.mark_sequences,
     "parameterized_query": stored_queries.parameterized_query,
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
