@@ -78,42 +78,41 @@ def _rarity(frequencies: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(frequencies, kind="stable")).astype(np.uint64)
 
 
-def line_sets(text: Column, frequencies: np.ndarray, similarity: float = SIMILARITY) -> Column:
-    """Every line that has words: place, hash of its word set, size, bitmap, and the words to join on.
+def line_sets(texts: DataFrame, frequencies: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, version, line, copy, size, bits0, bits1, words) of every line of ``texts`` (id, version, text) that has words.
 
-    ``words`` are the rarest ones, of which similar lines share at least one.
+    ``copy`` is a hash of the line's word set, ``size`` the number of its words, and ``words`` are the rarest
+    ones, of which similar lines share at least one.  The bits are a bitmap of the whole set.
     """
     rarity = _rarity(frequencies)
-    fields = ("line", "copy", "size", *BITS, "words")
-
-    @F.arrow_udf("array<struct<line: int, copy: long, size: int, "
-                 + ", ".join(f"{b}: long" for b in BITS) + ", words: array<long>>>")
-    def sets(texts: pa.Array) -> pa.Array:
-        parts, counts = [], [np.zeros(1, np.int64)]
-        for part in slices(texts):
-            text, place, words, rows = _line_words(part, rarity)
-            size = np.diff(rows)
-            counts.append(np.bincount(text, minlength=len(part)))
-            if not len(size):
-                continue
-            bit = np.uint64(1) << (words & np.uint64(63))
-            half = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(1), np.uint64(0))
-            first = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-            within = np.arange(len(words)) - np.repeat(rows[:-1], size)
-            kept = words[within < np.repeat(first, size)]
-            signed = lambda x: pa.array(x.view(np.int64))
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(place.astype(np.int32)), signed(np.add.reduceat(mix(words), rows[:-1])),
-                 pa.array(size.astype(np.int32)),
-                 *(signed(np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), rows[:-1]))
-                   for h in range(len(BITS))),
-                 lists(kept.view(np.int64), np.append(0, np.cumsum(first)))], fields))
-        kind = pa.struct([*zip(fields, (pa.int32(), pa.int64(), pa.int32(), *[pa.int64()] * len(BITS),
-                                        pa.list_(pa.int64())))])
-        flat = pa.concat_arrays([p.cast(kind) for p in parts]) if parts else pa.array([], kind)
-        return lists(flat, np.cumsum(np.concatenate(counts)))
-
-    return sets(text)
+    signed = lambda x: pa.array(x.view(np.int64))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = 0
+            for part in slices(batch["text"]):
+                text, place, words, rows = _line_words(part, rarity)
+                of, begin = pa.array(text + begin), begin + len(part)
+                size = np.diff(rows)
+                if not len(size):
+                    continue
+                bit = np.uint64(1) << (words & np.uint64(63))
+                half = np.where(np.repeat(size > SHORT, size), (words >> np.uint64(6)) & np.uint64(1), np.uint64(0))
+                first = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+                within = np.arange(len(words)) - np.repeat(rows[:-1], size)
+                kept = words[within < np.repeat(first, size)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(of), batch["version"].take(of), pa.array(place.astype(np.int32)),
+                     signed(np.add.reduceat(mix(words), rows[:-1])), pa.array(size.astype(np.int32)),
+                     *(signed(np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), rows[:-1]))
+                       for h in range(len(BITS))),
+                     lists(kept.view(np.int64), np.append(0, np.cumsum(first)))],
+                    ["id", "version", "line", "copy", "size", *BITS, "words"])
+
+    kind = texts.select("id").schema[0].dataType.simpleString()
+    return texts.select("id", "version", "text").mapInArrow(
+        sets, f"id {kind}, version long, line int, copy long, size int, "
+        + ", ".join(f"{b} long" for b in BITS) + ", words array<long>")
 
 
 def words_of_lines(text: Column, places: Column, frequencies: np.ndarray) -> Column:
@@ -234,10 +233,13 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
 def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
     """(a, b): each line ``a`` of ``open_`` with every earlier line ``b`` that may match it.
 
-    The words of open lines go to where the other lines are, as long as they are few.
+    The words of open lines go to where the other lines are, as long as they are few.  Two lines meet under
+    the first of their common words alone, and only if they have as many as similar lines do.
     """
-    asking = _postings(among(sets, open_, "nth")).toDF("a", "a_size", *(f"a_{b}" for b in BITS), "word").checkpoint()
-    few = asking.count() <= SENT_IDS // 4
+    asking = among(sets, open_, "nth").select(
+        F.col("nth").alias("a"), F.col("size").alias("a_size"), *(F.col(b).alias(f"a_{b}") for b in BITS),
+        F.col("words").alias("a_words"), F.explode("words").alias("word")).checkpoint()
+    few = asking.count() <= SENT_IDS // 8
     least = similarity / (1 + similarity)
     flips = [F.col(b).bitwiseXOR(F.col(f"a_{b}")) for b in BITS]
     apart = F.when((F.col("size") > SHORT) & (F.col("a_size") > SHORT), F.bit_count(flips[0]) + F.bit_count(flips[1])
@@ -246,11 +248,13 @@ def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
     longer, shorter = F.greatest("size", "a_size"), F.least("size", "a_size")
     # Of two similar lines' words to join on, the longer line's bound is the tighter one.
     common = F.greatest(shared - F.ceil(similarity * longer - 1e-9) + 1, F.lit(1))
-    return (_postings(sets).join(F.broadcast(asking) if few else asking, "word")
+    both = F.array_intersect("a_words", "words")
+    return (sets.select("nth", "size", *BITS, "words", F.explode("words").alias("word"))
+            .join(F.broadcast(asking) if few else asking, "word")
             .where((F.col("nth") < F.col("a")) & (shorter >= similarity * longer - 1e-9)
-                   & (apart <= F.col("size") + F.col("a_size") - 2 * shared))
-            .groupBy("a", F.col("nth").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.max(common).alias("common"))
-            .where("met >= common").select("a", "b"))
+                   & (apart <= F.col("size") + F.col("a_size") - 2 * shared)
+                   & (F.size(both) >= common) & (both[0] == F.col("word")))
+            .select("a", F.col("nth").alias("b")))
 
 
 def _kept(rows: DataFrame) -> DataFrame:
@@ -285,7 +289,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     frequencies = word_frequencies(texts)
-    lines = _kept(texts.select("id", "version", F.inline(line_sets(F.col("text"), frequencies, similarity))))
+    lines = _kept(line_sets(texts, frequencies, similarity))
     spot = F.struct("id", "version", "line")
     sets = _kept(lines.groupBy("copy")
                  .agg(F.min(F.struct(spot.alias("spot"), "size", *BITS, "words")).alias("s"),
@@ -334,10 +338,8 @@ def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text:
         return pa.array(out, pa.string())
 
     gone = (repeated.distinct().groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
-            .agg(F.collect_list("line").alias("_lines"))).checkpoint()
-    few = gone.agg(F.coalesce(F.sum(F.size("_lines") + 4), F.lit(0))).first()[0] <= SENT_IDS
-    met = docs.join(F.broadcast(gone) if few else gone,
-                    F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
+            .agg(F.collect_list("line").alias("_lines")))
+    met = docs.join(gone, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
     return met.select(
         *[F.coalesce(cut(F.when(F.col("_lines").isNotNull(), F.col(text)), F.col("_lines")), F.col(text)).alias(c)
           if c == text else F.col(c) for c in docs.columns],
