@@ -236,10 +236,11 @@ def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
     The words of open lines go to where the other lines are, as long as they are few.  Two lines meet under
     the first of their common words alone, and only if they have as many as similar lines do.
     """
-    asking = among(sets, open_, "nth").select(
+    asked = among(sets, open_, "nth").select(
         F.col("nth").alias("a"), F.col("size").alias("a_size"), *(F.col(b).alias(f"a_{b}") for b in BITS),
-        F.col("words").alias("a_words"), F.explode("words").alias("word")).checkpoint()
-    few = asking.count() <= SENT_IDS // 8
+        F.col("words").alias("a_words")).checkpoint()
+    few = asked.agg(F.coalesce(F.sum(F.size("a_words")), F.lit(0))).first()[0] <= SENT_IDS // 8
+    asking = asked.withColumn("word", F.explode("a_words"))
     least = similarity / (1 + similarity)
     flips = [F.col(b).bitwiseXOR(F.col(f"a_{b}")) for b in BITS]
     apart = F.when((F.col("size") > SHORT) & (F.col("a_size") > SHORT), F.bit_count(flips[0]) + F.bit_count(flips[1])
@@ -338,7 +339,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text:
         return pa.array(out, pa.string())
 
     gone = (repeated.distinct().groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
-            .agg(F.collect_list("line").alias("_lines")))
+            .agg(F.collect_list("line").alias("_lines"))).checkpoint()
     met = docs.join(gone, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
     return met.select(
         *[F.coalesce(cut(F.when(F.col("_lines").isNotNull(), F.col(text)), F.col("_lines")), F.col(text)).alias(c)
