@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollcall.llm.words import give_back
+
 # The split pattern that belongs to the rank files of the GPT-2 family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are cut into pieces of about this many characters.
@@ -67,6 +69,7 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     """
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
+        give_back()
         return pa.array((b"".join(np.array(part, "<u4").tobytes() for part in token_ids(t.as_py() or "", ranks, pattern))
                          for t in texts), pa.binary())
 
@@ -78,6 +81,7 @@ def decode(ids: Column, ranks: bytes, pattern: str = SPLIT) -> Column:
     @F.arrow_udf("binary")
     def content(packed: pa.Array) -> pa.Array:
         own = encoding(ranks, pattern)
+        give_back()
         return pa.array((own.decode_bytes(np.frombuffer(p.as_py() or b"", "<u4").tolist())
                          for p in packed), pa.binary())
 

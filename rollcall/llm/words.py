@@ -98,6 +98,11 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int = 5) -> tuple[np.nda
     return mix(total[keep]), np.append(0, np.cumsum(keep))[rows]
 
 
+def give_back() -> None:
+    """Return memory that Arrow has freed but keeps, as tasks run in processes that later stages use too."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, size: int = 4 * WINDOW):
     """``texts`` in consecutive parts of about ``size`` bytes each, or of one longer text."""
     bounds = utf8(texts)[1]
@@ -106,6 +111,7 @@ def slices(texts: pa.Array, size: int = 4 * WINDOW):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield texts.slice(row, end - row)
         row = end
+    give_back()
 
 
 def lists(values, rows: np.ndarray) -> pa.Array:
