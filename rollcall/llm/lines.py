@@ -2,9 +2,9 @@
 
 A line is the set of its words.  Words are ordered from rare to common, so two
 lines similar enough must share a word among their first few; lines are joined
-on those words only.  Sizes, a parity bitmap of the whole set and the number of
-words under which a pair meets rule out most pairs, and what is left is compared
-in full.  A line goes when an earlier line, by document key and place, matches it.
+on those words only.  Sizes, the places of the shared word, a parity bitmap of the
+whole set and the number of words under which a pair meets rule out most pairs, and
+what is left is compared in full.  A line goes when an earlier line, by document key and place, matches it.
 
 Copies and slight variants of one line never meet as all pairs: lines of equal
 words are one, and under each word a line that resembles the earliest one there
@@ -141,8 +141,8 @@ def _differences(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _may_match(x: np.ndarray, y: np.ndarray, rows: dict[str, np.ndarray], similarity: float) -> np.ndarray:
-    """Whether sizes and bitmaps let the lines of two postings be similar enough."""
-    size, fold = rows["size"], rows["fold"]
+    """Whether sizes, bitmaps and the common word's places let the lines of two postings be similar enough."""
+    size, place, fold = rows["size"], rows["place"], rows["fold"]
     both = size[x] + size[y]
     # Words on which two lines differ flip bits, so at least as many words differ as bits do.
     near = np.bitwise_count(fold[x] ^ fold[y]) <= both * np.float32((1 - similarity) / (1 + similarity) + 1e-6)
@@ -150,7 +150,10 @@ def _may_match(x: np.ndarray, y: np.ndarray, rows: dict[str, np.ndarray], simila
     x, y, both = x[few], y[few], both[few]
     flips = sum(np.bitwise_count((rows[b][x] ^ rows[b][y]).view(np.uint64)).astype(int) for b in BITS)
     flips = np.where((size[x] > SHORT) & (size[y] > SHORT), flips, np.bitwise_count(fold[x] ^ fold[y]))
-    near[few] = (flips <= _differences(both, similarity)) & (np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y]) - 1e-6)
+    # Both lines are in one order, so words before the common one are shared with such words only.
+    shared = np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y])
+    near[few] = ((flips <= _differences(both, similarity)) & (shared >= both * (similarity / (1 + similarity)) - 1e-6)
+                 & (np.minimum(size[x], size[y]) >= similarity * np.maximum(size[x], size[y]) - 1e-6))
     return near
 
 
@@ -168,9 +171,10 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
     ``met`` counts the words under which the two came together, and ``enough`` tells whether these
     are as many as similar lines have.
     """
-    names = ("word", "nth", "size", *BITS)
+    names = ("word", "nth", "size_place", *BITS)
 
     def compare(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        rows["size"], rows["place"] = (x.astype(np.int32) for x in np.divmod(rows["size_place"], 1 << 32))
         word, nth, size = rows["word"], rows["nth"], rows["size"]
         rows["fold"] = np.bitwise_xor.reduce([rows[b] for b in BITS]).view(np.uint64)
         starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
@@ -224,7 +228,7 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
         if waiting and len((rows := {n: np.concatenate([w[n] for w in waiting]) for n in names})["word"]):
             yield compare(rows)
 
-    return (postings.select(*names).repartition("word").sortWithinPartitions("word", "size")
+    return (postings.select(*names).repartition("word").sortWithinPartitions("word", "size_place")
             .mapInArrow(scan, "a long, b long, alone boolean, common int").groupBy("a", "b")
             .agg(F.max("alone").alias("alone"), (F.count(F.lit(1)) >= F.max("common")).alias("enough"),
                  F.count(F.lit(1)).alias("met")))
@@ -274,8 +278,9 @@ def _marked(sets: DataFrame, lines: DataFrame, mark: str) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row for each word to join on."""
-    return sets.select("nth", "size", *BITS, F.explode("words").alias("word"))
+    """One row for each word to join on; ``size_place`` holds the line's size and, in its lower half, the word's place."""
+    return (sets.select("nth", "size", *BITS, F.posexplode("words").alias("place", "word"))
+            .select("word", "nth", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("size_place"), *BITS))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
