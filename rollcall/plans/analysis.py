@@ -25,17 +25,21 @@ from rollcall.operators import enrollment as enr_ops
 from rollcall.operators import forecasting as fc_ops
 from rollcall.operators import histories as his_ops
 from rollcall.operators import households as hh_ops
+from rollcall.operators import masking
 from rollcall.operators import outbreaks as out_ops
 from rollcall.operators import report as rep_ops
 from rollcall.operators import research
 from rollcall.operators import restatements as rst_ops
 from rollcall.operators import roster as ros_ops
 from rollcall.operators import sketches as sk_ops
+from rollcall.operators import skipping as skp_ops
 from rollcall.operators import trends as tr_ops
+from rollcall.operators import worklist as wl_ops
 from rollcall.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, REPORTABLE_SCHOOLS
 from rollcall.sources import load_audit as load_ops
 from rollcall.sources.sinks import store_for
-from rollcall.sources.tables import Tables, shared_dir
+from rollcall.sources.schemas import DIMENSION_TABLES
+from rollcall.sources.tables import Tables, shared_dir, table_path
 
 S = DEFAULT_SETTINGS
 
@@ -300,6 +304,42 @@ def absence_outbreaks(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN
     return out_ops.absence_outbreaks(_histories(t, run_date, active).checkpoint(), active)
 
 
+def skipping_groups(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Pairs and groups of students who miss the same single periods together more often than chance."""
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    return skp_ops.skipping_groups(skp_ops.skips(_current(t), _absent(t), t.absence_codes, run_date, S))
+
+
+def counselor_worklist(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Each counselor's list of the run's students with a yellow or red bar, most absences first."""
+    from rollcall.plans import weekly
+
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    schools, _ = weekly.route(run_date)
+    counts = weekly.absence_counts(spark, tables_dir, run_date, schools).checkpoint()
+    return wl_ops.counselor_worklist(
+        rep_ops.absence_comparison(counts), weekly.student_roster(spark, tables_dir, run_date), t.students,
+        current_absence_streak(spark, tables_dir, run_date, min_days=1),
+        weekly.codes_legend(spark, tables_dir, run_date, schools)).orderBy("sc", "counselor", "place")
+
+
+def masked_extract(spark: SparkSession, tables_dir: str, secret: str | None = None, folder: str | None = None) -> DataFrame:
+    """Copy the extract without personal data, for development and test mailings, and return the copied students.
+
+    The copy replaces that of an earlier run in ``folder``, or else beside the other kept tables, and every job
+    runs on it.  Runs with one ``secret`` give equal ids; without one, ids hold for this run only.
+    """
+    t = Tables(spark, tables_dir)
+    folder, secret = folder or store_for(spark, tables_dir, "masked"), secret or secrets.token_hex(32)
+    for name in masking.MASKED_TABLES:
+        masking.masked_table(t.raw(name), name, secret).write.mode("overwrite").parquet(table_path(folder, name))
+    for name in set(DIMENSION_TABLES) - set(masking.MASKED_TABLES):
+        t.raw(name).write.mode("overwrite").parquet(table_path(folder, name))
+    return Tables(spark, folder).raw("students")
+
+
 def approx_cohort_median(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median of all-day absences over all reportable schools."""
     return sk_ops.approx_cohort_median(_all_counts(Tables(spark, tables_dir), run_date))

@@ -79,6 +79,9 @@ QUERIES = {
     "absence_outbreaks": analysis.absence_outbreaks,
     "band_effect": analysis.band_effect,
     "mark_sequences": analysis.mark_sequences,
+    "skipping_groups": analysis.skipping_groups,
+    "counselor_worklist": analysis.counselor_worklist,
+    "masked_extract": analysis.masked_extract,
     "parameterized_query": stored_queries.parameterized_query,
     "approx_cohort_median": analysis.approx_cohort_median,
     "approx_distinct_students_by_code": analysis.approx_distinct_students_by_code,
