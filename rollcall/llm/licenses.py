@@ -125,6 +125,99 @@ cc-by-sa | 7 | attribution share | (creative commons )?attribution share ?alike(
 cc-by-sa | 7 | attribution sharealike | (creative commons )?attribution sharealike( licen[cs]e)?
 cc-by-nc | 7 | attribution noncommercial | (creative commons )?attribution noncommercial( licen[cs]e)?
 cc-by-nd | 7 | attribution noderiv | (creative commons )?attribution noderiv(s|atives)( licen[cs]e)?
+apsl-2.0 | 7 | apple public source | apple public source license( {v}2 0)?
+apl-1.0 | 7 | adaptive public | adaptive public license( {v}1 0)?
+bittorrent-1.1 | 7 | bittorrent open | bittorrent open source license( {v}1 1)?
+blueoak-1.0.0 | 7 | blue oak model | blue oak model license( {v}1 0 0)?
+cal-1.0 | 7 | cryptographic autonomy | cryptographic autonomy license( {v}1 0)?
+catosl-1.1 | 7 | computer associates trusted | computer associates trusted open source license( {v}1 1)?
+cdla-permissive | 7 | community data license | community data license agreement permissive( {v}[12] 0)?
+cdla-sharing | 7 | community data license | community data license agreement sharing( {v}1 0)?
+cern-ohl | 7 | cern open hardware | cern open hardware licen[cs]e( {v}[12]( 2)?)?
+clartistic | 7 | clarified artistic | clarified artistic license
+condor-1.1 | 7 | condor public | condor public license( {v}1 1)?
+cpal-1.0 | 7 | common public attribution | common public attribution license( {v}1 0)?
+cpol-1.02 | 7 | code project open | code project open license( {v}1 02)?
+ecl-2.0 | 7 | educational community | educational community license( {v}[12] 0)?
+efl-2.0 | 7 | eiffel forum | eiffel forum license( {v}2)?
+entessa | 7 | entessa public | entessa public license
+epics | 7 | epics open | epics open license
+eudatagrid | 7 | eu datagrid | eu datagrid software license
+fair | 6 | fair license | fair license
+frameworx-1.0 | 7 | frameworx open | frameworx open license( {v}1 0)?
+ftl | 7 | freetype | freetype (project )?license
+hippocratic | 7 | hippocratic license | hippocratic license( {v}[123] [01])?
+hpnd | 7 | historical permission | historical permission notice and disclaimer
+icu | 7 | icu license | icu license
+imagemagick | 7 | imagemagick license | imagemagick license
+intel | 7 | intel open source | intel open source license
+ipa | 7 | ipa font | ipa font license( agreement)?( {v}1 0)?
+free-art-1.3 | 7 | free art license | free art license( {v}1 3)?
+free-art-1.3 | 7 | licence art libre | licence art libre( 1 3)?
+lppl | 7 | latex project public | latex project public license( {v}1 3[abc])?
+liliq | 7 | licence libre du | licence libre du qu.bec
+lpl-1.02 | 7 | lucent public | lucent public license( {v}1 02)?
+miros | 7 | miros licen | miros licen[cs]e
+motosoto | 7 | motosoto open | motosoto open source license
+mulan-psl | 7 | mulan permissive | mulan permissive software license( {v}[12])?
+multics | 7 | multics license | multics license
+nasa-1.3 | 7 | nasa open source | nasa open source agreement( {v}1 3)?
+naumen | 7 | naumen public | naumen public license
+npl | 7 | netscape public | netscape public license( {v}1 [01])?
+nokia | 7 | nokia open source | nokia open source license
+nposl-3.0 | 7 | non profit open | non profit open software license( {v}3 0)?
+oclc-2.0 | 7 | oclc research | oclc research public license( {v}2 0)?
+ogtsl | 7 | open group test | open group test suite license
+oldap | 7 | openldap public | openldap public license( {v}2 [78])?
+open-publication | 7 | open publication | open publication license( {v}1 0)?
+oset-pl-2.1 | 7 | oset public | oset public license( {v}2 1)?
+parity | 7 | parity public | parity public license( {v}[67] 0 0)?
+polyform-noncommercial | 7 | polyform noncommercial | polyform noncommercial license( 1 0 0)?
+polyform-small-business | 7 | polyform small | polyform small business license( 1 0 0)?
+cnri-python | 7 | cnri | cnri (open source )?python license
+qpl-1.0 | 7 | q public | q public license( {v}1 0)?
+rpl | 7 | reciprocal public | reciprocal public license( {v}1 [15])?
+rpsl-1.0 | 7 | realnetworks public | realnetworks public source license( {v}1 0)?
+rscpl | 7 | ricoh source | ricoh source code public license
+simpl-2.0 | 7 | simple public | simple public license( {v}2 0)?
+sissl | 7 | sun industry | sun industry standards source license
+sleepycat | 7 | sleepycat license | sleepycat license
+spl-1.0 | 7 | sun public | sun public license( {v}1 0)?
+tcl | 7 | tcl tk license | tcl tk license
+upl-1.0 | 7 | universal permissive | universal permissive license( {v}1 0)?
+vim | 7 | vim license | vim license
+vsl-1.0 | 7 | vovida software | vovida software license( {v}1 0)?
+watcom-1.0 | 7 | sybase open watcom | sybase open watcom public license( {v}1 0)?
+xfree86 | 7 | xfree86 license | xfree86 license( {v}1 1)?
+zpl | 7 | zope public | zope public license( {v}2 [01])?
+commons-clause | 7 | commons clause | commons clause( license condition)?
+fsl | 7 | functional source | functional source license
+confluent | 7 | confluent community | confluent community license
+timescale | 7 | timescale license | timescale license
+openrail | 7 | openrail | openrail( m| s)?( license)?
+rail | 7 | responsible ai license | responsible ai license
+llama | 7 | llama | llama [234]( [123])? community license
+ogl-canada | 8 | open government licence canada | open government licence canada
+dl-de-zero-2.0 | 7 | datenlizenz deutschland | datenlizenz deutschland (– )?zero( v?2 0)?
+gfdl | 6 | no invariant sections | with no invariant sections
+classpath-exception | 6 | classpath exception | (gnu )?classpath exception
+gcc-exception | 7 | gcc runtime library | gcc runtime library exception( {v}3 1)?
+llvm-exception | 7 | llvm exception | llvm exception
+gnu-notice | 4 | redistribute it | you can redistribute it and or modify it under the terms of
+gnu-notice | 2 | in the hope that | distributed in the hope that it will be useful but without any warranty
+mit | 5 | the above copyright notice | the above copyright notice and this permission notice shall be included in all copies
+apache | 5 | you may not use this | you may not use this file except in compliance with the license
+crown-copyright | 5 | crown copyright | crown copyright
+copyright | 4 | urheberrechtlich | urheberrechtlich gesch.tzt
+copyright | 4 | derechos de autor | protegido por derechos de autor
+copyright | 4 | droit d auteur | prot.g. par le droit d auteur
+with-permission | 3 | with permission | (used|reproduced|reprinted) with permission
+personal-use | 4 | personal use only | for personal use only
+non-commercial | 4 | non commercial use | for non commercial use only
+non-commercial | 4 | noncommercial use | for noncommercial use only
+no-redistribution | 4 | not for redistribution | not for redistribution
+licensed | 1 | licensed under | dual licensed under( the)?
+licensed | 1 | under the terms of | distributed under the terms of( the)?
 creative-commons | 3 | creative commons | creative commons( licen[cs]e)?
 public-domain | 5 | public domain | (released into|dedicated to|placed in|in) the public domain
 public-domain | 5 | gemeinfrei | gemeinfrei

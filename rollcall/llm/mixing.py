@@ -96,8 +96,9 @@ def mix(docs: DataFrame, targets: DataFrame, schedules: Sequence[Sequence[float]
     ``positions`` has the training position (0 to 1) of each pass that takes any of it.  Sources
     take ``schedules`` in turn.  Documents without words take no part (0 taken, no position).
     The order within a source is that of a hash of key and size, so reruns agree; rows alike in
-    both are interchangeable.
+    both are interchangeable.  Columns of ``docs`` that are named like the new ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken", "positions")
     own = F.concat(F.when(F.col(source).isNull(), "1").otherwise("0"), F.coalesce(source, F.lit("")))
     order = F.xxhash64(F.col(key), F.col(size), F.lit("mix"))
     rows = docs.withColumns({"_source": own, "_order": order}).withColumn(
