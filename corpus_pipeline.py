@@ -40,11 +40,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, once for each pass that does, in order of their ``position`` in training."""
-    sized = docs.withColumn("_size", mixing.word_count(F.col("text")))
+    """The documents that the mix takes, once for each pass that does, in order of their ``position`` in training.
+
+    A column ``position`` of ``docs`` is replaced; all others stay, whatever their names.
+    """
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("_size"), F.struct("*").alias("_row"))
     targets = mixing.source_targets(sized, jobs.SOURCE_WEIGHTS, size="_size")
     return (mixing.mix(sized, targets, jobs.SCHEDULES, size="_size")
-            .select(*docs.columns, F.explode("positions").alias("position"))
+            .select(*(F.col(f"_row.`{c}`") for c in docs.columns if c.lower() != "position"),
+                    F.explode("positions").alias("position"))
             .orderBy("position", "doc_id"))
 
 
