@@ -308,7 +308,7 @@ def skipping_groups(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_D
     """Pairs and groups of students who miss the same single periods together more often than chance."""
     shared_dir(spark)
     t = Tables(spark, tables_dir)
-    return skp_ops.skipping_groups(skp_ops.skips(_current(t), _absent(t), t.absence_codes, run_date, S))
+    return skp_ops.skipping_groups(skp_ops.skips(_current(t), t.absence_codes, run_date, S))
 
 
 def counselor_worklist(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

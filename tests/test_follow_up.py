@@ -73,6 +73,15 @@ def test_friends_who_skip_together_are_found(spark):
     assert skipping.skipping_groups(spark.createDataFrame([], "sc int, sn long, slot struct<dy: int, periods: int>")).count() == 0
 
 
+def test_students_who_share_one_slot_do_not_meet(spark):
+    """A thousand students of a slot make no pairs unless they share another one."""
+    rows = [(1, sn, [sn, 2000], 2, 2) for sn in range(1000)] + [(1, sn, [1500, 1600, 2000], 3, 2) for sn in (1000, 1001)]
+    met = skipping.rare_twos(spark.createDataFrame(rows, "sc int, sn long, slots array<int>, size int, fewest int"))
+    shared = met.groupBy("sc", "first", "second").agg(F.collect_set("sn").alias("sn")).where(F.size("sn") > 1).collect()
+    assert {(r.first, r.second) for r in shared} == {(1500, 1600), (1500, 2000), (1600, 2000)}
+    assert all(set(r.sn) == {1000, 1001} for r in shared)
+
+
 def test_skips_of_a_whole_table(spark):
     t = Tables(spark, MID)
     codes = {(r.sc, r.cd) for r in t.absence_codes.where("del = 0 and ad = 0").collect()}
