@@ -50,5 +50,5 @@ def absence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.absence_alert_stream(
         spark, st.stream_source(tables_dir), t.absence_codes,
-        store_for(spark, tables_dir, "stream_absence_alerts"),
-        store_for(spark, tables_dir, "stream_absence_alerts.checkpoint"))
+        store_for(spark, tables_dir, "stream_alerts"),
+        store_for(spark, tables_dir, "stream_alerts.checkpoint"))

@@ -12,25 +12,19 @@ neither loses nor repeats rows.
 * ``absence_counts_stream`` keeps the live marks.  Calendar, codes, enrolment
   and run date are applied on reading, so one store serves every week and
   corrections of these tables hold for earlier marks too.
-* ``absence_alert_stream`` keeps each student's versions in per-student
-  state and records, for thresholds 3, 5 and 10, the first write time at
-  which the student's absent days reached the threshold.  A correction that
-  takes a student below a threshold withdraws the alert.
+* ``absence_alert_stream`` keeps the written versions and, once the available
+  files are in, records for thresholds 3, 5 and 10 the first write time at
+  which a student's absent days reached the threshold.  An alert is emitted
+  once; a correction that moves it or takes the student below the threshold
+  replaces or withdraws it.
 """
 
 from __future__ import annotations
 
-import io
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollcall.functions.marks import MARK_COLUMNS
 from rollcall.operators import absences as abs_ops
 from rollcall.operators import current as cur_ops
 from rollcall.operators import enrollment as enr_ops
@@ -42,20 +36,17 @@ from rollcall.sources.tables import trimmed
 
 ALERT_THRESHOLDS = (3, 5, 10)
 
-# The per-student state function runs in Python workers; ship this module's
-# code with it so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def attendance_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def attendance_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Attendance rows as a stream of trimmed rows from the files under ``source``.
 
-    ``source`` is a folder of Parquet files or a glob pattern.
+    ``source`` is a folder of Parquet files or a glob pattern.  A batch takes all
+    new files, or ``max_files_per_trigger`` of them.
     """
-    raw = (spark.readStream.schema(ATTENDANCE)
-           .option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(source))
-    return trimmed(raw, ATTENDANCE)
+    reader = spark.readStream.schema(ATTENDANCE)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return trimmed(reader.parquet(source), ATTENDANCE)
 
 
 def stream_source(tables_dir: str, name: str = "attendance") -> str:
@@ -128,87 +119,54 @@ def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
 
 ALERTS = T.StructType([T.StructField("sc", T.IntegerType()), T.StructField("sn", T.LongType()),
                        T.StructField("threshold", T.IntegerType()), T.StructField("reached_at", T.TimestampNTZType())])
-_VERSION_FIELDS = ["dy", "dts", "del", "absent"] + list(MARK_COLUMNS)
 
 
-def _first_reached(versions: pd.DataFrame, thresholds) -> dict[int, object]:
-    """For each threshold, the first write time at which absent days reached it.
+def first_reached(versions: DataFrame, absence_codes: DataFrame, thresholds=ALERT_THRESHOLDS,
+                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(sc, sn, threshold, reached_at): the first write time at which a student's absent days reached each threshold.
 
-    The versions are replayed in write-time order; at each time the chosen
-    version of a day is the best of those written at that time (lowest
-    ``del``, then marks ascending with missing values last).
+    At each time the chosen version of a day is the best of the latest written, as in the current table.
     """
-    if versions.empty:
-        return {}
-    order = ["dts", "dy", "del"] + list(MARK_COLUMNS)
-    ranked = versions.sort_values(order, na_position="last", kind="mergesort")
-    best = ranked.drop_duplicates(["dts", "dy"], keep="first")
-    state: dict[int, bool] = {}
-    count = 0
-    found: dict[int, object] = {}
-    for dts, at_time in best.groupby("dts", sort=True):
-        for dy, live_absent in zip(at_time["dy"], (at_time["del"] == 0) & at_time["absent"]):
-            was = state.get(dy, False)
-            state[dy] = bool(live_absent)
-            count += int(state[dy]) - int(was)
-        for k in thresholds:
-            if k not in found and count >= k:
-                found[k] = dts
-    return found
-
-
-def _alert_updates(key, pdfs, state):
-    """Per-student state: every version seen so far; emits thresholds whose first-reached
-    time is new or moved, and those no longer reached with a missing time."""
-    sc, sn = key
-    frames = []
-    emitted: dict[int, object] = {}
-    if state.exists:
-        stored_versions, stored_alerts = state.get
-        if stored_versions:
-            frames.append(pd.read_json(io.StringIO(stored_versions), orient="split"))
-        emitted = {int(k): pd.Timestamp(v) for k, v in
-                   (item.split("=") for item in stored_alerts.split(";") if item)}
-    frames += [pdf[_VERSION_FIELDS] for pdf in pdfs if len(pdf)]
-    allv = (pd.concat(frames, ignore_index=True) if frames
-            else pd.DataFrame(columns=_VERSION_FIELDS))
-    allv["dts"] = pd.to_datetime(allv["dts"])
-    allv = allv.drop_duplicates()
-    found = _first_reached(allv, ALERT_THRESHOLDS)
-    out = []
-    for k, t in found.items():
-        if emitted.get(k) != pd.Timestamp(t):
-            out.append((sc, sn, k, pd.Timestamp(t)))
-            emitted[k] = pd.Timestamp(t)
-    for k in [k for k in emitted if k not in found]:
-        out.append((sc, sn, k, pd.NaT))
-        del emitted[k]
-    state.update((allv.to_json(orient="split", date_format="iso", date_unit="us"),
-                  ";".join(f"{k}={v.isoformat()}" for k, v in emitted.items())))
-    if out:
-        yield pd.DataFrame(out, columns=["sc", "sn", "threshold", "reached_at"])
+    defs = tr_ops.absent_code_definitions(absence_codes, settings).withColumn("_absent", F.lit(True))
+    # All versions of a student are sent to one place once; every later step works there.
+    flagged = (versions.join(F.broadcast(defs), ["sc", "al"], "left").repartition("sc", "sn"))
+    best = cur_ops.latest_versions(flagged, ("sc", "sn", "dy", "dts"), cur_ops.attendance_version_order())
+    away = best.select("sc", "sn", "dy", "dts", ((F.col("del") == 0) & F.col("_absent").isNotNull()).cast("int").alias("away"))
+    before = F.lag("away", 1, 0).over(Window.partitionBy("sc", "sn", "dy").orderBy("dts"))
+    changes = (away.withColumn("change", F.col("away") - before).where("change <> 0")
+               .groupBy("sc", "sn", "dts").agg(F.sum("change").alias("change")))
+    count = F.sum("change").over(Window.partitionBy("sc", "sn").orderBy("dts"))
+    reached = F.array(*(F.struct(F.lit(k).alias("threshold"), F.col(f"_{k}").alias("reached_at")) for k in thresholds))
+    return (changes.withColumn("count", count).groupBy("sc", "sn")
+            .agg(*(F.min(F.when(F.col("count") >= k, F.col("dts"))).alias(f"_{k}") for k in thresholds))
+            .select("sc", "sn", F.inline(reached)).where("reached_at IS NOT NULL"))
 
 
 def absence_alert_stream(spark: SparkSession, source: str, absence_codes: DataFrame,
-                         alerts_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+                         alerts_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """(sc, sn, threshold, reached_at) for each threshold a student's absent days reached."""
-    stream = attendance_stream(spark, source, max_files_per_trigger)
-    defs = (tr_ops.absent_code_definitions(absence_codes, settings)
-                   .withColumn("absent", F.lit(True)))
-    flagged = (stream.join(defs, ["sc", "al"], "left")
-               .withColumn("absent", F.coalesce("absent", F.lit(False))))
-    alerts = flagged.groupBy("sc", "sn").applyInPandasWithState(
-        _alert_updates,
-        outputStructType=ALERTS,
-        stateStructType="versions string, alerts string",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    """(sc, sn, threshold, reached_at) for each threshold a student's absent days reached.
+
+    Under ``alerts_path`` the folder ``versions`` keeps the written rows and ``alerts`` what each run emitted:
+    alerts that are new or have moved, and with a missing time those withdrawn.
+    """
+    versions, alerts = f"{alerts_path}/versions", f"{alerts_path}/alerts"
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        cur_ops.write_batch(batch, alerts_path, batch_id)
+        cur_ops.write_batch(batch, versions, batch_id)
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(keep), checkpoint)
-    stored = cur_ops.read_batches(spark, alerts_path, ALERTS)
-    return (cur_ops.latest_versions(stored, ("sc", "sn", "threshold"), [F.col("batch").desc()])
-            .where(F.col("reached_at").isNotNull()).select("sc", "sn", "threshold", "reached_at"))
+    _run(attendance_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
+    key = ["sc", "sn", "threshold"]
+
+    def emitted() -> DataFrame:
+        stored = cur_ops.read_batches(spark, alerts, ALERTS)
+        return (cur_ops.latest_versions(stored, key, [F.col("batch").desc()])
+                .where(F.col("reached_at").isNotNull()).select(*key, "reached_at"))
+
+    found = first_reached(cur_ops.read_batches(spark, versions, ATTENDANCE), absence_codes, settings=settings)
+    changed = (found.join(emitted().withColumnRenamed("reached_at", "_emitted"), key, "full")
+               .where(~F.col("reached_at").eqNullSafe(F.col("_emitted"))).select(*key, "reached_at").checkpoint())
+    if not changed.isEmpty():
+        last = cur_ops.read_batches(spark, alerts, ALERTS).agg(F.max("batch")).first()[0]
+        cur_ops.write_batch(changed, alerts, 0 if last is None else last + 1)
+    return emitted()

@@ -6,6 +6,7 @@ the batching, and a restart over the same files must change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall.plans.catalog import stored_sql
+from rollcall.sources.schemas import ABSENCE_CODES, ATTENDANCE
 from rollcall.sources.tables import Tables
 from rollcall.streaming import attendance as st
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, table_dir
@@ -74,3 +76,29 @@ def test_alert_stream_matches_replay(spark, split_source):
                                                 f"{base}/alerts", f"{base}/ck"))
     want = rows_of_duck(duck_for(SMALL), stored_sql("absence_alert_stream"))
     assert_same_rows(got, want, "alert stream")
+
+
+def _batches(path):
+    return sorted(f for f in os.listdir(path) if f.startswith("batch="))
+
+
+def test_alerts_are_emitted_once_and_follow_corrections(spark):
+    """Made-up absences: a later file moves one student's alert, withdraws another's and leaves a third as it was."""
+    base = _fresh("alert-runs")
+    codes = spark.createDataFrame([(1, "A", "Absent", 0, 0)], ABSENCE_CODES)
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+
+    def arrive(rows):
+        full = [(1, sn, dy, dt.date(2024, 1, dy), code, *[None] * 7, 0, at(hour)) for sn, dy, code, hour in rows]
+        spark.createDataFrame(full, ATTENDANCE).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        found = st.absence_alert_stream(spark, f"{base}/in", codes, f"{base}/kept", f"{base}/ck")
+        return {(r.sn, r.threshold): r.reached_at for r in found.collect()}
+
+    first = arrive([(sn, dy, "A", 9 + dy) for sn in (1, 2, 3) for dy in (1, 2, 3)])
+    assert first == {(sn, 3): at(12) for sn in (1, 2, 3)}
+    # Student 1 was absent on a fourth day, written early; student 2's first day was corrected at the time of the third.
+    second = arrive([(1, 4, "A", 8), (2, 1, "P", 12)])
+    assert second == {(1, 3): at(11), (3, 3): at(12)}
+    emitted = spark.read.parquet(f"{base}/kept/alerts/batch=1").collect()
+    assert {(r.sn, r.reached_at) for r in emitted} == {(1, at(11)), (2, None)}
+    assert arrive([(3, 9, "P", 13)]) == second and _batches(f"{base}/kept/alerts") == ["batch=0", "batch=1"]
