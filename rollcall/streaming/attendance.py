@@ -67,7 +67,7 @@ def attendance_change_stream(spark: SparkSession, source: str, table_path: str,
     order = cur_ops.attendance_version_order()
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        cur_ops.write_batch(cur_ops.latest_versions(batch, cur_ops.ATTENDANCE_KEY, order), table_path, batch_id)
+        cur_ops.write_batch(batch, table_path, batch_id)
 
     stream = attendance_stream(spark, source, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(keep), checkpoint)
@@ -77,7 +77,7 @@ def attendance_change_stream(spark: SparkSession, source: str, table_path: str,
 
 
 def daily_absence_stream(spark: SparkSession, source: str, absence_codes: DataFrame,
-                         current_path: str, checkpoint: str, max_files_per_trigger: int = 1,
+                         current_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per (sc, dt), the number of students whose current row that day is absent."""
     live = attendance_change_stream(spark, source, current_path, checkpoint, max_files_per_trigger)
@@ -88,7 +88,7 @@ def daily_absence_stream(spark: SparkSession, source: str, absence_codes: DataFr
 def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
                           enrollments: DataFrame, calendar: DataFrame, absence_codes: DataFrame,
                           run_date, schools, marks_path: str, checkpoint: str,
-                          max_files_per_trigger: int = 1,
+                          max_files_per_trigger: int | None = None,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Year-to-date absence counts kept up to date from streamed attendance rows.
 

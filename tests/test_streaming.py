@@ -82,6 +82,12 @@ def _batches(path):
     return sorted(f for f in os.listdir(path) if f.startswith("batch="))
 
 
+def test_daily_counts_take_waiting_files_at_once(spark, split_source):
+    base = _fresh("daily-batches")
+    st.daily_absence_stream(spark, split_source, Tables(spark, SMALL).absence_codes, f"{base}/cur", f"{base}/ck")
+    assert _batches(f"{base}/cur") == ["batch=0"]
+
+
 def test_alerts_are_emitted_once_and_follow_corrections(spark):
     """Made-up absences: a later file moves one student's alert, withdraws another's and leaves a third as it was."""
     base = _fresh("alert-runs")
