@@ -17,6 +17,9 @@ neither loses nor repeats rows.
   which a student's absent days reached the threshold.  An alert is emitted
   once; a correction that moves it or takes the student below the threshold
   replaces or withdraws it.
+
+A batch takes every file that is there and is only copied to its folder, so its
+size costs no memory, and versions are compared once, on reading.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def attendance_change_stream(spark: SparkSession, source: str, table_path: str,
-                             checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The live rows of the current student-day table, once every available file is processed."""
     order = cur_ops.attendance_version_order()
 

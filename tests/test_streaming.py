@@ -82,6 +82,12 @@ def _batches(path):
     return sorted(f for f in os.listdir(path) if f.startswith("batch="))
 
 
+def test_waiting_files_are_one_batch(spark, split_source):
+    base = _fresh("batches")
+    st.attendance_change_stream(spark, split_source, f"{base}/table", f"{base}/ck")
+    assert _batches(f"{base}/table") == ["batch=0"]
+
+
 def test_daily_counts_take_waiting_files_at_once(spark, split_source):
     base = _fresh("daily-batches")
     st.daily_absence_stream(spark, split_source, Tables(spark, SMALL).absence_codes, f"{base}/cur", f"{base}/ck")
