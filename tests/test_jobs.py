@@ -3,11 +3,14 @@ sketch tolerances, the risk model's held-out quality and the forecast rule."""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.operators import enrollment
 from rollcall.operators import messages as msg_ops
 from rollcall.operators.report import REPORT_COLUMNS
 from rollcall.plans import analysis, weekly
@@ -155,3 +158,23 @@ def test_forecast_beats_last_weeks_count(spark):
                 for run in ("2023-10-31", "2023-12-05", "2024-01-30")]
         error[weeks] = sum(df.agg(F.sum(F.abs(F.col("forecast_absent") - F.col("absent")))).first()[0] for df in runs)
     assert error[4] < error[1]
+
+
+def _days_are_expanded(df, capsys):
+    """Whether the plan joins each spell with every school day in it."""
+    capsys.readouterr()
+    df.explain()
+    return re.search(r"dt#\d+ >= ed#\d+.*dt#\d+ <= ld#\d+", capsys.readouterr().out) is not None
+
+
+def test_enrolled_days_are_counted_without_a_row_for_each(spark, capsys):
+    """Made-up spells that overlap, leave a gap, and meet a day number with two dates; the plan expands no days."""
+    day = lambda n: dt.date(2024, 1, n)
+    spells = spark.createDataFrame(
+        [(1, 7, 1, day(1), day(4)), (1, 7, 1, day(3), day(5)), (1, 7, 1, day(9), day(9)), (1, 8, 2, day(20), day(30)),
+         (1, 8, 3, None, day(9)), (2, 8, 3, day(1), day(9))], "sc int, id long, sn long, ed date, ld date")
+    calendar = spark.createDataFrame([(1, min(n, 9), day(n), "", "") for n in range(1, 11)] + [(1, 4, day(9), "", ""), (1, 2, day(2), "", "")],
+                                     "sc int, dy int, dt date, ho string, bl string")
+    counts = enrollment.membership_day_counts(spells, calendar)
+    assert {tuple(r) for r in counts.collect()} == {(1, 1, 6)}
+    assert not _days_are_expanded(counts, capsys)
