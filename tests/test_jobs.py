@@ -178,3 +178,7 @@ def test_enrolled_days_are_counted_without_a_row_for_each(spark, capsys):
     counts = enrollment.membership_day_counts(spells, calendar)
     assert {tuple(r) for r in counts.collect()} == {(1, 1, 6)}
     assert not _days_are_expanded(counts, capsys)
+
+
+def test_absence_quantiles_make_no_row_for_each_day(spark, capsys):
+    assert not _days_are_expanded(analysis.approx_absence_quantiles(spark, SMALL), capsys)
