@@ -12,11 +12,19 @@ the number of students.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST = 10
 REPLICATES = 199
+# Groups whose counts a task holds at a time.
+_HELD = 200
 
 
 def _excess(absent: Column, expected: Column, every: Column) -> Column:
@@ -62,6 +70,52 @@ def _by_group(counts: DataFrame, keys: list[str]) -> DataFrame:
     return counts.select("sc", "gr", *keys, "n", "away").unionByName(whole).withColumn("whole", F.col("gr").isNull())
 
 
+def _turned_counts(students: DataFrame, first, last, replicates: int) -> DataFrame:
+    """(sc, gr, replicate, dt, away): absences of each group and date when every student's year is turned.
+
+    ``students`` has (sc, gr, sn, dates, missed), the dates of a student's days and the places of absent ones
+    among them; all dates are from ``first`` to ``last``.  Students of a group are brought together first, and a
+    large group stays in several parts, so what is counted takes a few rows for each group, not for each student.
+    """
+    width = (last - first).days + 1
+    begin = np.datetime64(first, "D").astype(np.int64)
+
+    def rows(counts: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (sc, gr), count in counts.items():
+            replicate, day = np.nonzero(count)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(day), sc, np.int32)), pa.array(np.full(len(day), gr, np.int32)),
+                 pa.array((replicate + 1).astype(np.int32)), pa.array((day + begin).astype(np.int32)).cast(pa.date32()),
+                 pa.array(count[replicate, day])], ["sc", "gr", "replicate", "dt", "away"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            sizes = pc.list_value_length(batch["dates"]).to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            dates = batch["dates"].flatten().cast(pa.int32()).to_numpy() - begin
+            absences = pc.list_value_length(batch["missed"]).to_numpy()
+            missed = np.split(batch["missed"].flatten().to_numpy(), np.cumsum(absences)[:-1])
+            turns = batch["turns"].flatten().to_numpy().reshape(len(batch), replicates)
+            cells = np.arange(replicates)[:, None] * width
+            for row, key in enumerate(zip(batch["sc"].to_pylist(), batch["gr"].to_pylist())):
+                if key not in counts:
+                    if len(counts) == _HELD:
+                        yield from rows(counts)
+                        counts = {}
+                    counts[key] = np.zeros((replicates, width), np.int64)
+                places = (turns[row][:, None] + missed[row]) % sizes[row]
+                # A student's days are on different dates, so no cell is met twice.
+                counts[key].reshape(-1)[cells + dates[starts[row] + places]] += 1
+        yield from rows(counts)
+
+    turns = F.transform(F.sequence(F.lit(1), F.lit(replicates)),
+                        lambda r: F.pmod(F.xxhash64("sc", "sn", r), F.size("dates")).cast("int"))
+    return (students.repartitionByRange("sc", "gr", "sn").select("sc", "gr", "dates", "missed", turns.alias("turns"))
+            .mapInArrow(count, "sc int, gr int, replicate int, dt date, away long")
+            .groupBy("sc", "gr", "replicate", "dt").agg(F.sum("away").alias("away")))
+
+
 def absence_outbreaks(histories: DataFrame, grades: DataFrame, replicates: int = REPLICATES) -> DataFrame:
     """(sc, gr, first_day, last_day, absent, expected, score, p_value): each group's most unusual window.
 
@@ -73,14 +127,11 @@ def absence_outbreaks(histories: DataFrame, grades: DataFrame, replicates: int =
     days = own.select("sc", "gr", F.inline("days")).groupBy("sc", "gr", "dt").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("absent").alias("away")).checkpoint()
 
-    size = F.size("days")
     missed = F.filter(F.transform("days", lambda d, i: F.when(d["absent"], i)), lambda i: i.isNotNull())
-    # All replicates of a student are made in one step, so that its days are not copied for each.
-    turned = lambda replicate: F.transform("missed", lambda i: F.struct(replicate.alias("replicate"), F.get(
-        "days", ((i + F.pmod(F.xxhash64("sc", "sn", replicate), size)) % size).cast("int"))["dt"].alias("dt")))
-    turned = (own.withColumn("missed", missed).where(F.size("missed") > 0)
-              .select("sc", "gr", F.inline(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(replicates)), turned))))
-              .groupBy("sc", "gr", "replicate", "dt").agg(F.count(F.lit(1)).alias("away")))
+    year = days.agg(F.min("dt").alias("first"), F.max("dt").alias("last")).first()
+    turned = _turned_counts(
+        own.select("sc", "gr", "sn", F.col("days.dt").alias("dates"), missed.alias("missed")).where(F.size("missed") > 0),
+        year.first or date.min, year.last or date.min, replicates)
     every = days.select("sc", "gr", "dt", "n", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     chance = every.join(turned, ["sc", "gr", "replicate", "dt"], "left").na.fill(0, ["away"])
     keys = ["sc", "gr", "whole"]

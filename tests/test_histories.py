@@ -97,3 +97,20 @@ def test_a_wave_of_illness_stands_out_and_habits_do_not(spark, school):
     wave = _found(spark, ill)[0]
     assert wave.p_value <= 0.02
     assert wave.first_day == dt.date(2024, 1, 31) and wave.last_day == dt.date(2024, 2, 3)
+
+
+def test_turned_years_are_counted_by_group(spark, monkeypatch):
+    """Made-up students: every replicate keeps a student's absences and their distances, on the student's own dates."""
+    monkeypatch.setattr(outbreaks, "_HELD", 1)
+    day = lambda n: dt.date(2024, 1, n)
+    dates = [day(n) for n in (2, 3, 5, 8, 9)]
+    rows = spark.createDataFrame([(1, 3, 10, dates, [0, 1]), (1, 4, 11, dates[1:], [2]), (2, 3, 12, dates[:1], [0])],
+                                 "sc int, gr int, sn long, dates array<date>, missed array<int>")
+    found = {}
+    for r in outbreaks._turned_counts(rows, day(1), day(20), 50).collect():
+        found.setdefault((r.sc, r.gr, r.replicate), []).extend([r.dt] * r.away)
+    assert len(found) == 150
+    pairs = {frozenset((a, b)) for a, b in zip(dates, dates[1:] + dates[:1])}
+    assert {frozenset(found[1, 3, r]) for r in range(1, 51)} == pairs
+    assert {tuple(found[1, 4, r]) for r in range(1, 51)} == {(d,) for d in dates[1:]}
+    assert all(found[2, 3, r] == dates[:1] for r in range(1, 51))
