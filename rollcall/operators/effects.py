@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +72,44 @@ def band_effect(cells: DataFrame, keys: DataFrame) -> DataFrame:
                     (effect - error).alias("low"), (effect + error).alias("high")))
 
 
+def _students_with(courses: DataFrame, sequences: list[list[str]]) -> DataFrame:
+    """(found, students): how many of ``courses`` have each of ``sequences``, which hold all their own beginnings.
+
+    All codes are met in turn, each on the first later date that has it, so a sequence goes on from where
+    its beginning ended.  A thousand students are followed at once.
+    """
+    wanted = sorted(map(tuple, sequences), key=len)
+    codes = sorted({code for s in wanted for code in s})
+    number = {code: i for i, code in enumerate(codes)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for part in (batch["sequence"].slice(i, 1000) for i in range(0, len(batch), 1000)):
+                dates = pc.list_value_length(part).to_numpy()
+                marks = part.flatten()
+                student = np.repeat(np.arange(len(part)), dates)
+                place = np.arange(len(student)) - np.repeat(np.cumsum(dates) - dates, dates)
+                of = np.repeat(np.arange(len(marks)), pc.list_value_length(marks).to_numpy())
+                code = pc.index_in(marks.flatten(), value_set=pa.array(codes, pa.string())).fill_null(-1).to_numpy()
+                of, code = of[code >= 0], code[code >= 0]
+                # After a place, where each code's next date ends; ``over`` where there is none.
+                over = int(dates.max(initial=0)) + 1
+                after = np.full((over + 1, len(codes), len(part)), over, np.int32)
+                after[place[of], code, student[of]] = place[of] + 1
+                for at in range(over - 1, -1, -1):
+                    np.minimum(after[at], after[at + 1], out=after[at])
+                everyone = np.arange(len(part))
+                ends = {(): np.zeros(len(part), np.int32)}
+                for i, s in enumerate(wanted):
+                    ends[s] = after[ends[s[:-1]], number[s[-1]], everyone]
+                    total[i] += np.count_nonzero(ends[s] < over)
+        yield pa.RecordBatch.from_arrays([pa.array(wanted, pa.list_(pa.string())), pa.array(total)], ["found", "students"])
+
+    return (courses.select("sequence").mapInArrow(count, "found array<string>, students long")
+            .groupBy("found").agg(F.sum("students").alias("students")))
+
+
 def mark_sequences(current: DataFrame, students: DataFrame, cutoff, least: float = 0.2) -> DataFrame:
     """(sequence, chronic_students, other_students, chronic_share, other_share): marks common before chronic absence.
 
@@ -91,14 +134,7 @@ def mark_sequences(current: DataFrame, students: DataFrame, cutoff, least: float
     found = (mined.where(F.forall("sequence", lambda codes: F.size(codes) == 1))
              .select(F.flatten("sequence").alias("found"), F.col("freq").alias("chronic_students")).checkpoint())
     # Frequent sequences are few, so each student's course is held against all of them at once.
-    frequent = F.lit([r.found for r in found.collect()] or [[""]])
-    def has(wanted):
-        """Whether all codes are met in turn, each on the first later date that has it."""
-        return F.size(wanted) == F.aggregate("sequence", F.lit(0), lambda i, codes: i + F.coalesce(
-            F.array_contains(codes, F.get(wanted, i)), F.lit(False)).cast("int"))
-
-    had = (others.select(F.explode(F.filter(frequent, has)).alias("found"))
-           .groupBy("found").agg(F.count(F.lit(1)).alias("other_students")))
+    had = _students_with(others, [r.found for r in found.collect()]).withColumnRenamed("students", "other_students")
     share = lambda n, total: F.try_divide(n.cast("double"), F.lit(total))
     other = F.coalesce("other_students", F.lit(0))
     return (found.join(had, "found", "left")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import secrets
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -364,9 +365,15 @@ RISK_AS_OF = _dt.date(2024, 3, 8)
 RISK_CUTOFF = _dt.date(2023, 11, 30)
 
 
-def _risk_features(t: Tables, as_of, cutoff) -> DataFrame:
-    shared_dir(t.spark)
+def _written_current(t: Tables) -> DataFrame:
+    """The current student-days, chosen once and written for several uses."""
+    path = shared_dir(t.spark, f"days-{uuid.uuid4().hex}")
     current = _current(t)
+    current.write.parquet(path)
+    return t.spark.read.schema(current.schema).parquet(path)
+
+
+def _risk_features(t: Tables, current: DataFrame, as_of, cutoff) -> DataFrame:
     return fc_ops.risk_features(
         ros_ops.active_students(t.students, as_of, S), enr_ops.enrollment_spells(t.enrollments, as_of), t.calendar,
         current, tr_ops.absent_days(current, t.absence_codes, S), cutoff, S.chronic_share).checkpoint(eager=True)
@@ -375,7 +382,8 @@ def _risk_features(t: Tables, as_of, cutoff) -> DataFrame:
 def chronic_absence_risk_scores(spark: SparkSession, tables_dir: str, as_of=RISK_AS_OF,
                                 cutoff=RISK_CUTOFF) -> DataFrame:
     """Risk scores with their labels and hold-out flags, for evaluation."""
-    return fc_ops.chronic_absence_risk(_risk_features(Tables(spark, tables_dir), as_of, cutoff))
+    t = Tables(spark, tables_dir)
+    return fc_ops.chronic_absence_risk(_risk_features(t, _written_current(t), as_of, cutoff))
 
 
 def chronic_absence_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +394,8 @@ def chronic_absence_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mark_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequences of autumn marks common among students who later become chronically absent."""
     t = Tables(spark, tables_dir)
-    return eff_ops.mark_sequences(_current(t), _risk_features(t, RISK_AS_OF, RISK_CUTOFF), RISK_CUTOFF)
+    current = _written_current(t)
+    return eff_ops.mark_sequences(current, _risk_features(t, current, RISK_AS_OF, RISK_CUTOFF), RISK_CUTOFF)
 
 
 def band_effect(spark: SparkSession, tables_dir: str,

@@ -70,3 +70,13 @@ def test_sequences_are_those_of_a_plain_count(spark):
                 want[wanted] = (chronic, other, pytest.approx(chronic / 15), pytest.approx(other / 30))
     got = {tuple(r.sequence): tuple(r)[1:] for r in effects.mark_sequences(current, table, cutoff).collect()}
     assert got == want and any(len(w) > 2 for w in want)
+
+
+def test_students_are_counted_for_each_sequence(spark):
+    """Made-up courses: codes serve once, on later and later dates, and any code of a date can."""
+    courses = [[["A", "T"], ["T"], ["A"]], [["A", "T"]], [], [["T"], ["X"], ["A"], ["T"]], [["A"], ["A"]]]
+    rows = spark.createDataFrame([(c,) for c in courses], "sequence array<array<string>>")
+    wanted = [["A"], ["T"], ["A", "T"], ["T", "A"], ["A", "A"], ["A", "T", "A"], ["A", "A", "A"]]
+    got = {tuple(r.found): r.students for r in effects._students_with(rows, wanted).collect()}
+    assert got == {("A",): 4, ("T",): 3, ("A", "T"): 2, ("T", "A"): 2, ("A", "A"): 2, ("A", "T", "A"): 1, ("A", "A", "A"): 0}
+    assert effects._students_with(rows, []).count() == 0
