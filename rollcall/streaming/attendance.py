@@ -103,8 +103,8 @@ def absence_counts_stream(spark: SparkSession, source: str, students: DataFrame,
 
     _run(attendance_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
     spells = enr_ops.enrollment_spells(enrollments, run_date).where(F.col("sc").isin(*schools))
-    marks = abs_ops.weighted_marks(cur_ops.read_batches(spark, marks_path, ATTENDANCE), calendar, absence_codes,
-                                   schools, settings)
+    marks = abs_ops.weighted_days(cur_ops.read_batches(spark, marks_path, ATTENDANCE), calendar, absence_codes,
+                                  schools, settings)
     totals = (abs_ops.covered_marks(spells, marks).groupBy("sc", "sn")
               .agg(F.sum("w_all").alias("_all"), F.sum("w_class").alias("_class")))
     days = enr_ops.membership_day_counts(spells, calendar)

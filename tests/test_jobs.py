@@ -10,7 +10,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators import enrollment
+from rollcall.operators import absences, enrollment
 from rollcall.operators import messages as msg_ops
 from rollcall.operators.report import REPORT_COLUMNS
 from rollcall.plans import analysis, weekly
@@ -182,3 +182,22 @@ def test_enrolled_days_are_counted_without_a_row_for_each(spark, capsys):
 
 def test_absence_quantiles_make_no_row_for_each_day(spark, capsys):
     assert not _days_are_expanded(analysis.approx_absence_quantiles(spark, SMALL), capsys)
+
+
+def test_marks_are_weighed_in_one_row_for_each_day(spark):
+    """Made-up marks, codes defined twice or null, and days that are repeated or meet in some periods only."""
+    day = lambda n: dt.date(2024, 1, n)
+    marks = [(1, 1, "A", "A", "T", None, ""), (1, 2, "A", "A", "A", "U", "A"), (1, 3, None, None, "A", None, None), (1, 4, "T", "", "T", "", ""),
+             (2, 1, "A", "A", "A", "A", "A"), (1, 5, "A", "A", "A", "A", "A")]
+    attendance = spark.createDataFrame(
+        [(sc, 7, n, day(n), 0, al, a1, a2, a3, a4, None, None) for sc, n, al, a1, a2, a3, a4 in marks],
+        "sc int, sn long, dy int, dt date, del int, al string, a1 string, a2 string, a3 string, a4 string, a5 string, a6 string")
+    calendar = spark.createDataFrame([(1, 1, day(1), "", ""), (1, 2, day(2), "", "13"), (1, 2, day(2), "", ""), (1, 3, day(3), "", None),
+                                      (1, 4, day(4), "", ""), (1, 5, day(5), "H", ""), (2, 1, day(1), "", "")],
+                                     "sc int, dy int, dt date, ho string, bl string")
+    codes = spark.createDataFrame([(1, "A", 0), (1, "A", 0), (1, "U", 0), (1, "T", 1), (1, "", None), (1, None, 0)], "sc int, cd string, ad int")
+    keys = ["sc", "sn", "dt"]
+    want = absences.weighted_marks(attendance, calendar, codes).groupBy(*keys).agg(F.sum("w_all"), F.sum("w_class"))
+    got = [tuple(r) for r in absences.weighted_days(attendance, calendar, codes).collect()]
+    assert sorted(got) == sorted(tuple(r) for r in want.collect())
+    assert (1, 7, day(1), 2, 4) in got and len(got) == 2
