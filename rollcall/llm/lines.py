@@ -82,7 +82,8 @@ def line_sets(texts: DataFrame, frequencies: np.ndarray, similarity: float = SIM
     """(id, version, line, copy, size, bits0, bits1, words) of every line of ``texts`` (id, version, text) that has words.
 
     ``copy`` is a hash of the line's word set, ``size`` the number of its words, and ``words`` are the rarest
-    ones, of which similar lines share at least one.  The bits are a bitmap of the whole set.
+    ones, of which similar lines share at least one.  They are the upper halves of the words' hashes, to take less
+    room; should two words of a line have the same one, it stands there twice.  The bits are a bitmap of the whole set.
     """
     rarity = _rarity(frequencies)
     signed = lambda x: pa.array(x.view(np.int64))
@@ -106,13 +107,13 @@ def line_sets(texts: DataFrame, frequencies: np.ndarray, similarity: float = SIM
                      signed(np.add.reduceat(mix(words), rows[:-1])), pa.array(size.astype(np.int32)),
                      *(signed(np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), rows[:-1]))
                        for h in range(len(BITS))),
-                     lists(kept.view(np.int64), np.append(0, np.cumsum(first)))],
+                     lists((kept >> np.uint64(32)).astype(np.uint32).view(np.int32), np.append(0, np.cumsum(first)))],
                     ["id", "version", "line", "copy", "size", *BITS, "words"])
 
     kind = texts.select("id").schema[0].dataType.simpleString()
     return texts.select("id", "version", "text").mapInArrow(
         sets, f"id {kind}, version long, line int, copy long, size int, "
-        + ", ".join(f"{b} long" for b in BITS) + ", words array<long>")
+        + ", ".join(f"{b} long" for b in BITS) + ", words array<int>")
 
 
 def words_of_lines(text: Column, places: Column, frequencies: np.ndarray) -> Column:
@@ -180,8 +181,9 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
         starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(word))))
         here = np.arange(len(word))
-        earliest = here[nth == np.minimum.reduceat(nth, starts)[group]][group]
-        later = here[here != earliest]
+        first = np.flatnonzero(nth == np.minimum.reduceat(nth, starts)[group])
+        earliest = first[np.searchsorted(first, starts)][group]
+        later = here[nth != nth[earliest]]
         settled = _may_match(later, earliest[later], rows, similarity)
         found = [(later[settled], earliest[later[settled]], True)]
         # The others meet each other once, and those given the earliest line where these come before them.
@@ -203,6 +205,7 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
                 before = nth[y] < nth[x]
                 if others is rest:
                     x, y = np.where(before, x, y), np.where(before, y, x)
+                    x, y = x[nth[x] != nth[y]], y[nth[x] != nth[y]]
                 else:
                     x, y = x[before], y[before]
                 found.append((x, y, False))
@@ -235,7 +238,7 @@ def _candidates(postings: DataFrame, similarity: float) -> DataFrame:
 
 
 def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): each line ``a`` of ``open_`` with every earlier line ``b`` that may match it.
+    """(a, b, met): each line ``a`` of ``open_`` with every earlier line ``b`` that may match it.
 
     The words of open lines go to where the other lines are, as long as they are few.  Two lines meet under
     the first of their common words alone, and only if they have as many as similar lines do.
@@ -254,12 +257,14 @@ def _earlier(sets: DataFrame, open_: DataFrame, similarity: float) -> DataFrame:
     # Of two similar lines' words to join on, the longer line's bound is the tighter one.
     common = F.greatest(shared - F.ceil(similarity * longer - 1e-9) + 1, F.lit(1))
     both = F.array_intersect("a_words", "words")
-    return (sets.select("nth", "size", *BITS, "words", F.explode("words").alias("word"))
+    met = F.size(both) + F.col("twice")
+    twice = F.size("words") - F.size(F.array_distinct("words"))
+    return (sets.select("nth", "size", *BITS, "words", twice.alias("twice"), F.explode("words").alias("word"))
             .join(F.broadcast(asking) if few else asking, "word")
             .where((F.col("nth") < F.col("a")) & (shorter >= similarity * longer - 1e-9)
                    & (apart <= F.col("size") + F.col("a_size") - 2 * shared)
-                   & (F.size(both) >= common) & (both[0] == F.col("word")))
-            .select("a", F.col("nth").alias("b")))
+                   & (met >= common) & (both[0] == F.col("word")))
+            .select("a", F.col("nth").alias("b"), met.alias("met")))
 
 
 def _kept(rows: DataFrame) -> DataFrame:
@@ -316,9 +321,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies: np.ndarray,
               similarity: float) -> DataFrame:
-    """(nth): the lines ``a`` of pairs (a, b) whose full word sets are similar enough."""
-    pairs = pairs.select("a", "b").checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("nth")).distinct()
+    """(nth): the lines ``a`` of pairs (a, b, met) whose full word sets are similar enough.
+
+    One match is enough, so each line is first compared with the one that it has most words in common with, and
+    with the others only if that one does not match.  So copies with slight changes are not all compared.
+    """
+    pairs = pairs.select("a", "b", "met").checkpoint()
+    ends = pairs.select(F.col("a").alias("nth")).distinct().union(pairs.select("b").distinct()).distinct()
     spots = (among(sets.select("nth", "spot"), ends, "nth")
              .groupBy(F.col("spot.id").alias("_id"), F.col("spot.version").alias("_version"))
              .agg(F.collect_list(F.struct("nth", "spot.line")).alias("spots"))).checkpoint()
@@ -327,9 +336,16 @@ def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies:
                         F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
              .select("spots.nth", words_of_lines(F.col("text"), F.col("spots.line"), frequencies).alias("words"))
              .select(F.inline(F.arrays_zip("nth", "words"))).dropDuplicates(["nth"]).checkpoint())
-    return (pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
-            .where(jaccard(F.col("x"), F.col("y")) >= similarity - 1e-9)
-            .select(F.col("a").alias("nth")).distinct().checkpoint())
+
+    def similar(some: DataFrame) -> DataFrame:
+        return (some.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
+                .where(jaccard(F.col("x"), F.col("y")) >= similarity - 1e-9)
+                .select(F.col("a").alias("nth")).distinct().checkpoint())
+
+    closest = pairs.groupBy("a").agg(F.max(F.struct("met", "b")).alias("m")).select("a", "m.b").checkpoint()
+    matched = similar(closest)
+    left = pairs.select("a", "b").join(matched.toDF("a"), "a", "left_anti").join(closest, ["a", "b"], "left_anti")
+    return matched.union(similar(left))
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -323,3 +323,23 @@ def test_empty_tables(spark):
     assert mixing.mix(sized, mixing.source_targets(sized, (1,))).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert search.top_products(vectors, "true").count() == 0
+
+
+def test_near_copies_are_not_all_compared(spark, monkeypatch):
+    """Lines of invented words, each with one word of its own; all pairs of them are given."""
+    lines.shared_dir(spark)
+    rows = [(n, " ".join(f"w{i}" if i != n % 40 else f"own{n}" for i in range(40))) for n in range(60)]
+    texts = spark.createDataFrame(rows, "id long, text string").withColumn("version", F.xxhash64("text"))
+    sets = texts.select(F.col("id").alias("nth"), F.struct("id", "version", F.lit(0).alias("line")).alias("spot"))
+    pairs = spark.createDataFrame([(a, b, 1) for a in range(60) for b in range(a)], "a long, b long, met int")
+    compared, jaccard = spark.sparkContext.accumulator(0), lines.jaccard
+
+    @F.udf("boolean")
+    def seen(_):
+        compared.add(1)
+        return True
+
+    monkeypatch.setattr(lines, "jaccard", lambda x, y: F.when(seen(F.size(x)), jaccard(x, y)))
+    matched = lines._matching(texts, sets, pairs, lines.word_frequencies(texts), 0.8)
+    assert sorted(r.nth for r in matched.collect()) == list(range(1, 60))
+    assert compared.value == 59
