@@ -350,19 +350,15 @@ def _matching(texts: DataFrame, sets: DataFrame, pairs: DataFrame, frequencies:
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` found, and their number in ``_dropped``."""
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        out = []
-        for t, lines in zip(texts, gone):
-            drop = set(lines.as_py() or ())
-            out.append("\n".join(line for i, line in enumerate(t.as_py().split("\n")) if i not in drop)
-                       if drop else None)
-        return pa.array(out, pa.string())
+    def cut(content: Column, gone: Column) -> Column:
+        # As a lambda's variable, the text is split once and not for every line.
+        return F.transform(F.array(F.split(content, "\n")), lambda own: F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(own) - 1), gone), lambda i: F.get(own, i)), "\n"))[0]
 
     gone = (repeated.distinct().groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
             .agg(F.collect_list("line").alias("_lines"))).checkpoint()
     met = docs.join(gone, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
     return met.select(
-        *[F.coalesce(cut(F.when(F.col("_lines").isNotNull(), F.col(text)), F.col("_lines")), F.col(text)).alias(c)
+        *[F.when(F.col("_lines").isNotNull(), cut(F.col(text), F.col("_lines"))).otherwise(F.col(text)).alias(c)
           if c == text else F.col(c) for c in docs.columns],
         F.coalesce(F.size("_lines"), F.lit(0)).alias("_dropped"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time; the arrays in use are a few dozen times as large.
-WINDOW = 1 << 19
+WINDOW = 1 << 17
 _POWERS = 1 << 12
 
 

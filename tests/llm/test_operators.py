@@ -155,6 +155,23 @@ def test_repeated_lines_match_all_pairs(docs):
         assert (cut[r.doc_id].text or "") == "\n".join(left)
 
 
+def test_lines_are_dropped_without_python_workers(spark, capsys):
+    """A filter on the shortened text must not send texts to Python, where each use of the result took a worker."""
+    texts = ["\n".join(f"line {i}" for i in range(100_000)), "a\n\nb\n", "only", "", None, "kept\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gone = {0: set(range(0, 100_000, 2)), 1: {0, 3}, 2: {0}}
+    found = (spark.createDataFrame([(k, i) for k, own in gone.items() for i in own], "id long, line int")
+             .join(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version")), "id"))
+    cut = lines.drop_lines(docs, found)
+    cut.where((F.col("_dropped") == 0) | (F.length("text") > 0)).explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    got = {r.doc_id: (r.text, r["_dropped"]) for r in cut.collect()}
+    for k, text in enumerate(texts):
+        own = gone.get(k, set())
+        left = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in own)
+        assert got[k] == (left, len(own))
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     # Two invented languages with syllables of their own.
